@@ -9,7 +9,7 @@ from copperline import model
 from copperline.functions.text import strip_blanks
 
 # Optional blanks, an optional sign, ASCII digits, optional blanks.
-WELL_FORMED_CODE = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
+WELL_FORMED_CODE = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
 
 
 def well_formed_code(text: Column) -> Column:

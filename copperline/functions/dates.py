@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from copperline.functions.text import strip_blanks
 
 # Day and month of one or two digits, year of four other than 0000.
-DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"
-BLANK_ONLY = r"^[ \t]*$"
+DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+BLANK_ONLY = r"^[ \t]*\z"
 
 
 def is_blank(text: Column) -> Column:

@@ -1,9 +1,12 @@
-"""Join helpers that keep big joins shuffle-safe.
+"""Join helpers that keep big joins shuffle-safe under skew.
 
-* :func:`broadcast_if_small` broadcasts a side only after counting it, and
-  leaves a shuffle join to Spark beyond the limit.
-* :func:`salted_lookup_join` joins a large, skewed fact side to a table with
-  one row per key, splitting each hot key over several tasks.
+Sizes are never assumed: dimension joins rely on Spark's size-based choice
+(``spark.sql.autoBroadcastJoinThreshold`` on file statistics, and AQE's
+runtime re-planning on measured shuffle sizes), which broadcasts a side only
+when it is known to be small and shuffle-joins it otherwise.
+
+For a fact side whose keys are skewed (one key may hold a third of all
+rows), :func:`salted_lookup_join` splits each hot key over several tasks.
 """
 
 from __future__ import annotations
@@ -11,20 +14,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup side may have and still be broadcast. Dimension rows here
-# are narrow (a few short strings), so this stays well under 100 MB.
-BROADCAST_MAX_ROWS = 1_000_000
 
+# A key with more fact rows than this is split over several tasks.
+HOT_KEY_ROWS = 200_000
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The row count is measured (one cheap job over a small table) rather than
-    assumed; a larger side is returned unchanged, and Spark plans a shuffle
-    join (which AQE may still turn into a broadcast at run time).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys with more than ``min_rows`` fact rows.
+
+    The counts are map-side combined before the shuffle. At most
+    ``rows / min_rows`` keys can qualify (a few bytes each), so the result is
+    small enough to broadcast."""
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > F.lit(min_rows)).select(key)
 
 
 def salted_lookup_join(
@@ -32,41 +34,29 @@ def salted_lookup_join(
     lookup: DataFrame,
     key: str,
     how: str = "left",
-    hot_fraction: float = 0.01,
+    min_rows: int = HOT_KEY_ROWS,
     salts: int = 32,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` (at most one row per ``key``).
 
-    A small lookup side is broadcast, which is immune to skew. Otherwise hot
-    keys (those holding more than ``hot_fraction`` of the fact rows, found by
-    a map-side-combined count, so there are at most ``1 / hot_fraction`` of
-    them) get a salt on the fact side, taken from a hash of the whole row so
-    a recomputed task salts the same way, and their lookup rows are
-    replicated once per salt; every other key joins unsalted. Rows are never
-    dropped or sampled.
+    Hot keys (see :func:`hot_keys`) get a salt on the fact side, taken from a
+    hash of the whole row so a recomputed task salts the same way, and their
+    lookup rows are replicated once per salt; all other keys join with salt
+    0. A hot key's rows are thereby spread over ``salts`` tasks. Rows are
+    never dropped or sampled. If the lookup side turns out small, AQE still
+    switches the join to a broadcast at run time.
     """
-    n = lookup.limit(max_broadcast_rows + 1).count()
-    if n <= max_broadcast_rows:
-        return facts.join(F.broadcast(lookup), key, how)
-
-    total = facts.count()
-    threshold = max(1, int(total * hot_fraction))
-    hot = (
-        facts.where(F.col(key).isNotNull())
-        .groupBy(key).count()
-        .where(F.col("count") > threshold)
-        .select(key, F.lit(True).alias("_hot"))
-    )
-    # At most 1 / hot_fraction hot keys exist, so this side is bounded.
-    hot = F.broadcast(hot)
-    salt_range = F.sequence(F.lit(0), F.lit(salts - 1))
+    hot = F.broadcast(hot_keys(facts, key, min_rows).withColumn("_hot", F.lit(True)))
     salted_facts = (
         facts.join(hot, key, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts)).cast("int"))
-                    .otherwise(F.lit(0)))
+        .withColumn(
+            "_salt",
+            F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts)))
+            .otherwise(F.lit(0)).cast("int"),
+        )
         .drop("_hot")
     )
+    salt_range = F.sequence(F.lit(0), F.lit(salts - 1))
     salted_lookup = (
         lookup.join(hot, key, "left")
         .withColumn("_salt", F.explode(F.when(F.col("_hot"), salt_range).otherwise(F.array(F.lit(0)))))
