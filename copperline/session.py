@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -38,17 +39,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables written by jobs.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local run or a test) is a private folder created and set as the
-    checkpoint folder, so that ``checkpoint()`` works too.
+    It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder
+    already set on the context). Only when neither exists (a local run or a
+    test) is a private folder created and set as the checkpoint folder, so
+    that ``checkpoint()`` works too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="copperline-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
