@@ -1,7 +1,8 @@
 """Column builders: native Spark expressions applied to whole tables.
 
-Every function here returns a :class:`pyspark.sql.Column` built from
-``pyspark.sql.functions``, so it runs inside whole-stage code generation.
+Builders take column names and return a :class:`pyspark.sql.Column` holding
+one SQL expression, so each runs inside whole-stage code generation and
+costs one call to build.
 """
 
 from copperline.functions.codes import code_validity, parse_code, province_of, well_formed_code

@@ -71,7 +71,7 @@ def province_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = Tables(spark, tables_dir).register_lines()
     parsed = ingest.parse_lines(lines).where(F.col("_code").isNotNull())
     return parsed.select("line_id", F.col("_code").alias("miga_code"),
-                         province_of(F.col("_code")).alias("province_code"))
+                         province_of("_code").alias("province_code"))
 
 
 PROVINCE_CODE_SQL = "WITH " + sp.CHECKED_LINES + f"""
@@ -82,7 +82,7 @@ FROM parsed WHERE p_code IS NOT NULL"""
 def classify_status(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Lifecycle status on ``as_of`` of every valid line of every file."""
     valid = ingest.valid_lines(Tables(spark, tables_dir).register_lines())
-    return valid.select("line_id", lifecycle_status(F.col("closure_date"), F.col("warranty_end"), as_of).alias("status"))
+    return valid.select("line_id", lifecycle_status(as_of=as_of).alias("status"))
 
 
 CLASSIFY_STATUS_SQL = "WITH " + sp.CHECKED_LINES + f"""

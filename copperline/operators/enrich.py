@@ -20,7 +20,7 @@ from copperline.functions.status import lifecycle_status
 
 
 def with_province_code(register: DataFrame) -> DataFrame:
-    return register.withColumn("province_code", province_of(F.col("miga_code")))
+    return register.withColumn("province_code", province_of("miga_code"))
 
 
 def enrich_community(register: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def enrich(register: DataFrame, provinces: DataFrame, as_of=None) -> DataFrame:
     cols = [c for c in register.columns] + ["province_code", "community"]
     return joined.select(
         *cols,
-        lifecycle_status(F.col("closure_date"), F.col("warranty_end"), as_of).alias("status"),
+        lifecycle_status(as_of=as_of).alias("status"),
     )
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copperline import model
-from copperline.functions.codes import parse_code
-from copperline.functions.dates import day_first_date, is_blank
+from copperline.functions.codes import parse_code_sql
+from copperline.functions.dates import day_first_date_sql, is_blank_sql
 from copperline.session import ensure_dir
 
 TEXT_COLUMNS = ("exchange_name", "municipality", "province", "remarks")
@@ -32,27 +32,20 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     Adds ``_code``, ``_warranty``, ``_closure`` (typed), ``_warranty_ok``,
     ``_closure_ok`` and ``_reason`` (null for a valid line) to the raw columns.
     """
-    code = parse_code(F.col("miga_code"))
-    warranty = day_first_date(F.col("warranty_end"))
-    closure = day_first_date(F.col("closure_date"))
-    parsed = raw.select(
+    parsed = raw.selectExpr(
         "*",
-        code.alias("_code"),
-        warranty.alias("_warranty"),
-        closure.alias("_closure"),
+        f"{parse_code_sql('miga_code')} AS _code",
+        f"{day_first_date_sql('warranty_end')} AS _warranty",
+        f"{day_first_date_sql('closure_date')} AS _closure",
     )
-    warranty_ok = F.col("_warranty").isNotNull() | is_blank(F.col("warranty_end"))
-    closure_ok = F.col("_closure").isNotNull() | is_blank(F.col("closure_date"))
-    reason = (
-        F.when(F.col("_code").isNull(), F.lit(model.BAD_CODE))
-        .when(~warranty_ok, F.lit(model.BAD_WARRANTY_END))
-        .when(~closure_ok, F.lit(model.BAD_CLOSURE_DATE))
-    )
-    return parsed.select(
+    return parsed.selectExpr(
         "*",
-        warranty_ok.alias("_warranty_ok"),
-        closure_ok.alias("_closure_ok"),
-        reason.alias("_reason"),
+        f"_warranty IS NOT NULL OR {is_blank_sql('warranty_end')} AS _warranty_ok",
+        f"_closure IS NOT NULL OR {is_blank_sql('closure_date')} AS _closure_ok",
+        f"""CASE WHEN _code IS NULL THEN '{model.BAD_CODE}'
+                 WHEN NOT (_warranty IS NOT NULL OR {is_blank_sql('warranty_end')}) THEN '{model.BAD_WARRANTY_END}'
+                 WHEN NOT (_closure IS NOT NULL OR {is_blank_sql('closure_date')}) THEN '{model.BAD_CLOSURE_DATE}'
+            END AS _reason""",
     )
 
 

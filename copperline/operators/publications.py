@@ -10,8 +10,8 @@ Everything here aggregates ``register_files``, one row per landed copy, so
 results are small (one row per publication). Joins of these results to the
 large line table are left to Spark's size-based join choice: with AQE the
 aggregated side's real size is known before the join runs, so it is
-broadcast when small and shuffle-joined otherwise. Only the one-row "copy in
-force" is broadcast by hint, since its size is fixed.
+broadcast when small and shuffle-joined otherwise. The copy in force is a
+single value, used as a filter on the line scan.
 """
 
 from __future__ import annotations
@@ -57,14 +57,24 @@ def lines_of_files(lines: DataFrame, chosen: DataFrame) -> DataFrame:
     return lines.join(chosen, "file_id")
 
 
+def current_file_id(files: DataFrame):
+    """The ``file_id`` of the copy in force (None without files): one value
+    from a one-row aggregate over the small file table."""
+    row = current_copy(files).select("file_id").first()
+    return None if row is None else row.file_id
+
+
 def current_register(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Valid typed lines of the copy in force; repeated lines and codes stay.
 
-    The copy is picked from the small file table and joined as a one-row
-    broadcast, so only that file's lines are parsed."""
-    chosen = current_copy(files).select("file_id")
-    raw = lines.join(F.broadcast(chosen), "file_id")
-    return valid_lines(raw)
+    The copy is resolved to its ``file_id`` first, and the line scan is
+    filtered by that value: the filter reaches the Parquet reader (row groups
+    of other files are skipped, and a table partitioned by file reads one
+    partition), and only that file's lines are parsed."""
+    file_id = current_file_id(files)
+    if file_id is None:
+        return valid_lines(lines.where(F.lit(False)))
+    return valid_lines(lines.where(F.col("file_id") == F.lit(file_id)))
 
 
 def publication_lines(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -34,9 +34,9 @@ def province_mismatch(enriched: DataFrame, provinces: DataFrame) -> DataFrame:
     and letter case, from the dimension's name for their code."""
     dim = provinces.select("province_code", F.col("province").alias("expected"))
     joined = enriched.join(dim, "province_code")
-    given = F.lower(strip_blanks(F.col("province")))
-    wanted = F.lower(strip_blanks(F.col("expected")))
-    missing = F.col("province").isNull() | (strip_blanks(F.col("province")) == F.lit(""))
+    given = F.lower(strip_blanks("province"))
+    wanted = F.lower(strip_blanks("expected"))
+    missing = F.col("province").isNull() | (strip_blanks("province") == F.lit(""))
     kind = F.when(missing, F.lit("MISSING")).when(given != wanted, F.lit("DIFFERENT"))
     return joined.select("line_id", "miga_code", "province", "expected", kind.alias("kind")) \
         .where(F.col("kind").isNotNull())
@@ -54,7 +54,7 @@ def encoding_guard(enriched: DataFrame, columns=("exchange_name", "municipality"
     column."""
     bad = None
     for c in reversed(columns):
-        test = F.coalesce(outside_latin1(F.col(c)), F.lit(False))
+        test = F.coalesce(outside_latin1(c), F.lit(False))
         bad = F.when(test, F.lit(c)) if bad is None else F.when(test, F.lit(c)).otherwise(bad)
     return enriched.select("line_id", "miga_code", bad.alias("bad_column")).where(F.col("bad_column").isNotNull())
 
@@ -66,7 +66,7 @@ def file_quality_summary(lines: DataFrame, files: DataFrame, provinces: DataFram
     parsed = parse_lines(lines).select("file_id", "_reason", F.col("_code").alias("code"))
     dim = provinces.select(F.col("province_code").alias("_prefix"), F.lit(True).alias("_known"))
     valid = parsed.where(F.col("_reason").isNull())
-    prefixed = valid.withColumn("_prefix", province_of(F.col("code"))).join(dim, "_prefix", "left")
+    prefixed = valid.withColumn("_prefix", province_of("code")).join(dim, "_prefix", "left")
     per_code = prefixed.groupBy("file_id", "code").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count(F.when(F.col("_known").isNull(), F.lit(1))).alias("_orphans"),
@@ -122,7 +122,7 @@ def approx_distinct_codes_by_province(valid: DataFrame, provinces: DataFrame, rs
     """Estimated distinct codes ever listed per province (HyperLogLog++)."""
     dim = provinces.select("province_code")
     return (
-        valid.withColumn("province_code", province_of(F.col("miga_code")))
+        valid.withColumn("province_code", province_of("miga_code"))
         .join(dim, "province_code")
         .groupBy("province_code")
         .agg(F.approx_count_distinct("miga_code", rsd).cast("bigint").alias("approx_codes"))

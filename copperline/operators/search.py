@@ -30,7 +30,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def validate_requests(requests: DataFrame, keep=()) -> DataFrame:
     """``request_id, miga_code, validity`` (plus ``keep`` columns) for every
     distinct non-empty request."""
-    code, validity = code_validity(F.col("code_text"))
+    code, validity = code_validity("code_text")
     return distinct_requests(requests).select("request_id", code.alias("miga_code"),
                                               validity.alias("validity"), *keep)
 
@@ -55,8 +55,8 @@ def record_card(first: DataFrame) -> DataFrame:
         "miga_code",
         F.col("miga_code").cast("string").alias("miga_code_text"),
         "status", "exchange_name", "municipality", "province",
-        day_first_text(F.col("warranty_end")).alias("warranty_end_text"),
-        day_first_text(F.col("closure_date")).alias("closure_date_text"),
+        day_first_text("warranty_end").alias("warranty_end_text"),
+        day_first_text("closure_date").alias("closure_date_text"),
     )
 
 

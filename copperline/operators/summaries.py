@@ -29,7 +29,7 @@ from copperline.functions.status import status_position
 def _named_count(status: str | None = None) -> Column:
     if status is None:
         return F.count("exchange_name")
-    return F.count(F.when(F.col("status") == F.lit(status), F.col("exchange_name")))
+    return F.expr(f"count(CASE WHEN status = '{status}' THEN exchange_name END)")
 
 
 def status_count_columns() -> list[Column]:
@@ -178,4 +178,4 @@ def order_areas_by_total(enriched: DataFrame, levels=model.LEVELS) -> DataFrame:
 def order_status_lifecycle(enriched: DataFrame, scope=()) -> DataFrame:
     """Status counts with their lifecycle position (1 closed, 2 guarantee
     over, 3 scheduled)."""
-    return count_by_status(enriched, scope).withColumn("position", status_position(F.col("status")))
+    return count_by_status(enriched, scope).withColumn("position", status_position("status"))

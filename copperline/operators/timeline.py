@@ -51,7 +51,7 @@ def status_by_publication(pub_enriched: DataFrame) -> DataFrame:
     ``url`` and ``published_at``; status is computed against each row's own
     publication date."""
     with_status = pub_enriched.withColumn(
-        "status", lifecycle_status(F.col("closure_date"), F.col("warranty_end"), F.to_date("published_at")))
+        "status", lifecycle_status(as_of_expr="to_date(published_at)"))
     return with_status.groupBy("url").agg(
         F.min("published_at").alias("published_at"),
         F.count("closure_date").alias("notified"),
