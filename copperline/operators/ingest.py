@@ -152,6 +152,26 @@ class RegisterStore:
         """The typed register, columns in their usual order."""
         return self.spark.read.parquet(self.typed_path).select(*model.REGISTER_COLUMNS)
 
+    def register_file(self, file_id: int) -> DataFrame:
+        """The typed lines of one file, read from its own partition folder
+        only, so no other partition is listed or opened."""
+        path = f"{self.typed_path}/file_id={file_id}"
+        if file_id in {r.file_id for r in self.ingested_files().where(F.col("file_id") == file_id).collect()}:
+            try:
+                return self.spark.read.option("basePath", self.typed_path).parquet(path) \
+                    .select(*model.REGISTER_COLUMNS)
+            except Exception:  # an ingested file whose lines were all rejected
+                pass
+        schema = ("line_id bigint, file_id bigint, line_no bigint, miga_code bigint, exchange_name string, "
+                  "municipality string, province string, warranty_end date, closure_date date, remarks string")
+        return self.spark.createDataFrame([], schema)
+
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path).select(
-            "line_id", "file_id", "line_no", "reason", "raw_code", "raw_warranty_end", "raw_closure_date")
+        schema = ("line_id bigint, line_no bigint, reason string, raw_code string, "
+                  "raw_warranty_end string, raw_closure_date string, file_id bigint")
+        try:
+            table = self.spark.read.parquet(self.quarantine_path)
+        except Exception:  # no rejected line written yet
+            table = self.spark.createDataFrame([], schema)
+        return table.select("line_id", "file_id", "line_no", "reason", "raw_code",
+                            "raw_warranty_end", "raw_closure_date")
