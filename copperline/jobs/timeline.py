@@ -93,3 +93,13 @@ SELECT x.as_of, x.community,
                    AND NOT coalesce(e.warranty_end <= x.as_of, false) THEN e.exchange_name END) AS scheduled
 FROM x LEFT JOIN e ON e.community = x.community
 GROUP BY x.as_of, x.community"""
+
+
+def closures_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named closures per community and calendar month of the closure date."""
+    return tl.closures_by_month(enriched(spark, tables_dir), "community")
+
+
+CLOSURES_BY_MONTH_SQL = E + """
+SELECT community, CAST(date_trunc('month', closure_date) AS DATE) AS month, count(exchange_name) AS closures
+FROM e WHERE closure_date IS NOT NULL GROUP BY 1, 2"""

@@ -22,9 +22,13 @@ CARD_FIELDS = ("miga_code_text", "status", "exchange_name", "municipality", "pro
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id`` whose text is neither null nor empty."""
+    """One row per ``request_id`` whose text is neither null nor empty.
+
+    Rows sharing a ``request_id`` are copies of one delivery, so ``distinct``
+    over the request's columns drops them with a hash aggregate that removes
+    copies map-side before the shuffle."""
     typed = requests.where(F.col("code_text").isNotNull() & (F.col("code_text") != F.lit("")))
-    return typed.dropDuplicates(["request_id"])
+    return typed.select("request_id", "requested_at", "code_text").distinct()
 
 
 def validate_requests(requests: DataFrame, keep=()) -> DataFrame:

@@ -115,3 +115,15 @@ def status_as_of_series(enriched: DataFrame, first_month: _dt.date, last_month:
                         warranty.cast("bigint").alias("warranty_ended"), "_named")
     return out.select("as_of", group, "closed", "warranty_ended",
                       (F.col("_named") - F.col("closed") - F.col("warranty_ended")).cast("bigint").alias("scheduled"))
+
+
+def closures_by_month(enriched: DataFrame, group: str = "community") -> DataFrame:
+    """Named exchanges whose final closure falls in each calendar month, per
+    group: the closure calendar, past and planned. Months without closures
+    are absent."""
+    return (
+        enriched.where(F.col("closure_date").isNotNull())
+        .groupBy(group, F.trunc("closure_date", "month").alias("month"))
+        .agg(F.count("exchange_name").alias("closures"))
+        .select(group, "month", "closures")
+    )
