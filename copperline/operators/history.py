@@ -84,6 +84,36 @@ def schedule_history(listed: DataFrame) -> DataFrame:
     )
 
 
+def merge_into_history(history: DataFrame, publication: DataFrame) -> DataFrame:
+    """Merge one publication (``miga_code, warranty_end, closure_date,
+    published_at``, one row per code, later than every merged one) into a
+    schedule history.
+
+    Each code's open version (``valid_to`` null) is compared with the
+    publication's pair, null equal to null: a differing pair closes it at
+    the publication date and opens a new version; a new code opens its
+    first version; codes not listed keep their open version, since gaps do
+    not end a version. A full outer join keyed by code on open versions;
+    closed versions pass through untouched."""
+    closed = history.where(F.col("valid_to").isNotNull())
+    open_ = history.where(F.col("valid_to").isNull())
+    pub = publication.select("miga_code", F.col("warranty_end").alias("_w"),
+                             F.col("closure_date").alias("_c"), F.col("published_at").alias("_at"))
+    both = open_.join(pub, "miga_code", "full_outer")
+    listed = F.col("_at").isNotNull()
+    had = F.col("valid_from").isNotNull()
+    changed = had & listed & (~F.col("warranty_end").eqNullSafe(F.col("_w"))
+                              | ~F.col("closure_date").eqNullSafe(F.col("_c")))
+    kept = both.where(had).select(
+        "miga_code", "valid_from",
+        F.when(changed, F.col("_at")).otherwise(F.col("valid_to")).alias("valid_to"),
+        "warranty_end", "closure_date")
+    opened = both.where(listed & (~had | changed)).select(
+        "miga_code", F.col("_at").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.col("_w").alias("warranty_end"), F.col("_c").alias("closure_date"))
+    return closed.unionByName(kept).unionByName(opened)
+
+
 def reschedule_counts(history: DataFrame) -> DataFrame:
     """Per code: number of versions, reschedules (versions - 1), closure date
     of the first and last versions (nulls kept) and the shift in days."""
@@ -133,6 +163,46 @@ def merge_publication(state: DataFrame, publication: DataFrame) -> DataFrame:
     )
 
 
+def empty_history(spark) -> DataFrame:
+    return spark.createDataFrame([], (
+        "miga_code bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+        "warranty_end date, closure_date date"))
+
+
+class HistoryTable:
+    """The schedule history kept as Parquet versions under ``root`` with a
+    ledger of merged publications; see :func:`merge_into_history`. Merging a
+    publication already in the ledger changes nothing."""
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _ledger(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(f"{self.root}/ledger")
+        except Exception:  # no ledger before the first merge
+            return self.spark.createDataFrame([], "url string, version int")
+
+    def history(self) -> DataFrame:
+        versions = [r.version for r in self._ledger().select("version").collect()]
+        if not versions:
+            return empty_history(self.spark)
+        return self.spark.read.parquet(f"{self.root}/history/v={max(versions)}")
+
+    def merge(self, url: str, publication: DataFrame) -> bool:
+        ledger = self._ledger()
+        if ledger.where(F.col("url") == F.lit(url)).limit(1).count() > 0:
+            return False
+        versions = [r.version for r in ledger.select("version").collect()]
+        new_version = max(versions) + 1 if versions else 1
+        merge_into_history(self.history(), publication).write.mode("overwrite") \
+            .parquet(f"{self.root}/history/v={new_version}")
+        (self.spark.createDataFrame([(url, new_version)], "url string, version int")
+         .write.mode("append").parquet(f"{self.root}/ledger"))
+        return True
+
+
 def empty_state(spark) -> DataFrame:
     return spark.createDataFrame([], (
         "miga_code bigint, exchange_name string, municipality string, province string, "

@@ -98,3 +98,15 @@ def test_current_state_merged_publication_by_publication(spark, recent_dir):
     # Merging every publication again changes nothing.
     again = hj.current_state_upsert(spark, recent_dir, root)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_history_merged_publication_by_publication(spark, recent_dir):
+    listed = hj._listed(spark, recent_dir).cache()
+    table = hi.HistoryTable(spark, tempfile.mkdtemp(prefix="history-"))
+    urls = [r.url for r in listed.select("url", "pub_seq").distinct().orderBy("pub_seq").collect()]
+    for url in urls:
+        assert table.merge(url, listed.where(F.col("url") == url))
+    assert not table.merge(urls[-1], listed.where(F.col("url") == urls[-1]))
+    assert_same_rows(table.history().select("miga_code", "valid_from", "valid_to", "warranty_end", "closure_date"),
+                     hj.EXCHANGE_HISTORY_SCD_SQL, recent_dir)
+    listed.unpersist()
