@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference statements.
+"""Shared pieces of the DuckDB statements that restate the jobs.
 
 The statements run over views named like the archive tables. They restate
 the parsing and enrichment rules independently of the Spark code, so a test

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-# Lifecycle status labels, exactly as the regulator's dashboard shows them,
-# in lifecycle order: closed, guarantee period over, closure scheduled.
+# Lifecycle status labels, in Spanish as reports print them, in lifecycle
+# order: closed, guarantee period over, closure scheduled.
 CLOSED = "CERRADA"
 WARRANTY_ENDED = "FIN GARANTÍA"
 SCHEDULED = "FECHA PROGRAMADA"

@@ -93,8 +93,8 @@ def outcome_daily(answers: DataFrame) -> DataFrame:
 def top_found_codes(answers: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` codes most often found, ties by smaller code.
 
-    ``orderBy(...).limit(k)`` plans a per-partition top-k merged on the
-    driver side of the exchange, so only ``k`` rows per partition move."""
+    ``orderBy(...).limit(k)`` plans a per-partition top-k merged in one
+    final task, so only ``k`` rows per partition move."""
     counts = answers.where(F.col("outcome") == F.lit(model.FOUND)).groupBy("miga_code").agg(
         F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.desc("n"), F.asc("miga_code")).limit(k)
