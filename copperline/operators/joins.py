@@ -6,7 +6,8 @@ runtime re-planning on measured shuffle sizes), which broadcasts a side only
 when it is known to be small and shuffle-joins it otherwise.
 
 For a fact side whose keys are skewed (one key may hold a third of all
-rows), :func:`salted_lookup_join` splits each hot key over several tasks.
+rows), :func:`salted_lookup_join` splits each hot key over as many tasks as
+its row count needs.
 """
 
 from __future__ import annotations
@@ -15,18 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# A key with more fact rows than this is split over several tasks.
+# A key with more fact rows than this is split over several tasks, one per
+# this many rows, up to MAX_SALTS tasks.
 HOT_KEY_ROWS = 200_000
+MAX_SALTS = 4096
 
 
-def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Keys with more than ``min_rows`` fact rows.
+def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, max_salts: int = MAX_SALTS) -> DataFrame:
+    """Keys with more than ``min_rows`` fact rows, with ``_salts``: the
+    number of tasks to spread each over (one per ``min_rows`` rows, at most
+    ``max_salts``), so per-task work stays bounded however large a key grows.
 
     The counts are map-side combined before the shuffle. At most
     ``rows / min_rows`` keys can qualify (a few bytes each), so the result is
     small enough to broadcast."""
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > F.lit(min_rows)).select(key)
+    salts = F.least(F.lit(max_salts), F.ceil(F.col("_n") / F.lit(min_rows))).cast("int")
+    return counts.where(F.col("_n") > F.lit(min_rows)).select(key, salts.alias("_salts"))
 
 
 def salted_lookup_join(
@@ -35,32 +41,31 @@ def salted_lookup_join(
     key: str,
     how: str = "left",
     min_rows: int = HOT_KEY_ROWS,
-    salts: int = 32,
+    max_salts: int = MAX_SALTS,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` (at most one row per ``key``).
 
     Hot keys (see :func:`hot_keys`) get a salt on the fact side, taken from a
     hash of the whole row so a recomputed task salts the same way, and their
-    lookup rows are replicated once per salt; all other keys join with salt
-    0. A hot key's rows are thereby spread over ``salts`` tasks. Rows are
-    never dropped or sampled. If the lookup side turns out small, AQE still
-    switches the join to a broadcast at run time.
+    lookup row is replicated once per salt; all other keys join with salt 0.
+    A hot key's rows are thereby spread over as many tasks as its size
+    needs. Rows are never dropped or sampled. If the lookup side turns out
+    small, AQE still switches the join to a broadcast at run time.
     """
-    hot = F.broadcast(hot_keys(facts, key, min_rows).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(facts, key, min_rows, max_salts))
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (
         facts.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts)))
-            .otherwise(F.lit(0)).cast("int"),
-        )
-        .drop("_hot")
+        .withColumn("_salt", F.when(F.col("_salts").isNotNull(), F.pmod(row_hash, F.col("_salts")))
+                    .otherwise(F.lit(0)).cast("int"))
+        .drop("_salts")
     )
-    salt_range = F.sequence(F.lit(0), F.lit(salts - 1))
     salted_lookup = (
         lookup.join(hot, key, "left")
-        .withColumn("_salt", F.explode(F.when(F.col("_hot"), salt_range).otherwise(F.array(F.lit(0)))))
-        .drop("_hot")
+        .withColumn("_salt", F.explode(
+            F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1))
+            .otherwise(F.array(F.lit(0)))))
+        .drop("_salts")
     )
     return salted_facts.join(salted_lookup, [key, "_salt"], how).drop("_salt")
 

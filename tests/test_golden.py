@@ -158,3 +158,12 @@ def test_hot_codes_are_salted_without_changing_answers(spark, enriched):
     salted = {tuple(r) for r in search.lookup(validated, cards, hot_rows=50).collect()}
     assert plain == salted
     assert len(salted) == 303
+
+
+def test_salt_count_follows_the_key_size(spark):
+    from copperline.operators.joins import hot_keys
+    # Made-up keys: one with 1,000 rows, one with 120, one with 10.
+    rows = [(1,)] * 1000 + [(2,)] * 120 + [(3,)] * 10
+    facts = spark.createDataFrame(rows, "k bigint")
+    got = {r.k: r._salts for r in hot_keys(facts, "k", min_rows=100, max_salts=8).collect()}
+    assert got == {1: 8, 2: 2}
