@@ -17,7 +17,7 @@ def export_listing(spark: SparkSession, listing: DataFrame, folder: str) -> Data
     Latin-1 cannot hold are written to ``folder/refused`` (Parquet) instead.
     Returns the export as read back."""
     refused = cf.write_latin1_csv(listing, f"{folder}/listing", model.LISTING_CSV_HEADERS)
-    refused.write.mode("overwrite").parquet(f"{folder}/refused")
+    refused.write.parquet(f"{folder}/refused")
     return cf.read_listing_csv(spark, f"{folder}/listing")
 
 

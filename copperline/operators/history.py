@@ -9,6 +9,8 @@ most one row per publication.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,10 +171,13 @@ def empty_history(spark) -> DataFrame:
         "warranty_end date, closure_date date"))
 
 
-class HistoryTable:
-    """The schedule history kept as Parquet versions under ``root`` with a
-    ledger of merged publications; see :func:`merge_into_history`. Merging a
-    publication already in the ledger changes nothing."""
+class _VersionedTable:
+    """A table kept as immutable versions under ``root``: every merge writes
+    a new uuid-named folder and then appends ``(url, seq, path)`` to a
+    ledger. Readers take the ledger's latest entry, so a merge that stopped
+    before its ledger entry leaves a folder nobody reads; nothing is
+    overwritten or deleted. Merging a publication already in the ledger
+    changes nothing."""
 
     def __init__(self, spark, root: str):
         self.spark = spark
@@ -182,27 +187,36 @@ class HistoryTable:
         try:
             return self.spark.read.parquet(f"{self.root}/ledger")
         except Exception:  # no ledger before the first merge
-            return self.spark.createDataFrame([], "url string, version int")
+            return self.spark.createDataFrame([], "url string, seq int, path string")
 
-    def history(self) -> DataFrame:
-        versions = [r.version for r in self._ledger().select("version").collect()]
-        if not versions:
-            return empty_history(self.spark)
-        return self.spark.read.parquet(f"{self.root}/history/v={max(versions)}")
+    def _latest(self):
+        return self._ledger().orderBy(F.desc("seq")).limit(1).collect()
 
-    def merge(self, url: str, publication: DataFrame) -> bool:
+    def _merge(self, url: str, build) -> bool:
         ledger = self._ledger()
         if ledger.where(F.col("url") == F.lit(url)).limit(1).count() > 0:
             return False
-        versions = [r.version for r in ledger.select("version").collect()]
-        new_version = max(versions) + 1 if versions else 1
-        merge_into_history(self.history(), publication).write.mode("overwrite") \
-            .parquet(f"{self.root}/history/v={new_version}")
-        (self.spark.createDataFrame([(url, new_version)], "url string, version int")
+        latest = self._latest()
+        seq = latest[0].seq + 1 if latest else 1
+        path = f"{self.root}/versions/{uuid.uuid4().hex}"
+        build().write.parquet(path)
+        (self.spark.createDataFrame([(url, seq, path)], "url string, seq int, path string")
          .write.mode("append").parquet(f"{self.root}/ledger"))
         return True
 
 
+class HistoryTable(_VersionedTable):
+    """The schedule history merged one publication at a time; see
+    :func:`merge_into_history`."""
+
+    def history(self) -> DataFrame:
+        latest = self._latest()
+        return self.spark.read.parquet(latest[0].path) if latest else empty_history(self.spark)
+
+    def merge(self, url: str, publication: DataFrame) -> bool:
+        return self._merge(url, lambda: merge_into_history(self.history(), publication))
+
+
 def empty_state(spark) -> DataFrame:
     return spark.createDataFrame([], (
         "miga_code bigint, exchange_name string, municipality string, province string, "
@@ -210,47 +224,15 @@ def empty_state(spark) -> DataFrame:
         "last_published_at timestamp_ntz, listed_now boolean"))
 
 
-class CurrentStateTable:
-    """A current-state table keyed by exchange code, kept as Parquet
-    versions under ``root``, with a ledger of merged publications.
-
-    Each merge reads the latest version, upserts one publication and writes
-    a new version, then records the publication in the ledger; merging a
-    publication already in the ledger changes nothing, and a merge that
-    stopped before its ledger entry is simply redone."""
-
-    def __init__(self, spark, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _versions(self) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/ledger").select("version").collect()
-        except Exception:  # no ledger before the first merge
-            return []
-        return sorted(r.version for r in rows)
-
-    def merged_urls(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.root}/ledger").select("url", "version")
-        except Exception:  # no ledger before the first merge
-            return self.spark.createDataFrame([], "url string, version int")
+class CurrentStateTable(_VersionedTable):
+    """A current-state table keyed by exchange code, upserted one
+    publication at a time; see :func:`merge_publication`."""
 
     def state(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
-            return empty_state(self.spark)
-        return self.spark.read.parquet(f"{self.root}/state/v={versions[-1]}")
+        latest = self._latest()
+        return self.spark.read.parquet(latest[0].path) if latest else empty_state(self.spark)
 
     def merge(self, url: str, publication: DataFrame) -> bool:
         """Merge the publication ``url`` unless already merged; returns
         whether anything was written."""
-        if self.merged_urls().where(F.col("url") == F.lit(url)).limit(1).count() > 0:
-            return False
-        versions = self._versions()
-        new_version = (versions[-1] + 1) if versions else 1
-        merged = merge_publication(self.state(), publication)
-        merged.write.mode("overwrite").parquet(f"{self.root}/state/v={new_version}")
-        (self.spark.createDataFrame([(url, new_version)], "url string, version int")
-         .write.mode("append").parquet(f"{self.root}/ledger"))
-        return True
+        return self._merge(url, lambda: merge_publication(self.state(), publication))

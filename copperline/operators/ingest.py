@@ -15,6 +15,8 @@ Rejections report the first failed rule in that order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,13 +98,20 @@ def parsed_dates(raw: DataFrame) -> DataFrame:
 class RegisterStore:
     """The typed register table and its quarantine, written by file.
 
-    Both tables are Parquet partitioned by ``file_id``. A file is ingested
-    by overwriting its own partitions (dynamic partition overwrite), then
-    recorded in a ledger. A run that stops part-way is repeated safely: the
-    ledger does not yet list the file, and rewriting its partitions replaces
-    whatever the stopped run left, so no line is added twice or lost.
+    Each ingest run writes its files' lines into a new run folder
+    (``register/run=<id>/file_id=<file>/``, and likewise for the quarantine),
+    then appends ``(file_id, run)`` to a ledger. Readers only see runs the
+    ledger lists, so a run that stopped part-way leaves files nobody reads,
+    and repeating it writes a new run: no line is added twice or lost, and
+    nothing is ever overwritten or deleted. Files already in the ledger are
+    skipped.
     """
 
+    TYPED_SCHEMA = ("line_id bigint, file_id bigint, line_no bigint, miga_code bigint, exchange_name string, "
+                    "municipality string, province string, warranty_end date, closure_date date, remarks string")
+    QUARANTINE_SCHEMA = ("line_id bigint, file_id bigint, line_no bigint, reason string, raw_code string, "
+                         "raw_warranty_end string, raw_closure_date string")
+
     def __init__(self, spark, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -110,31 +119,33 @@ class RegisterStore:
         self.quarantine_path = f"{self.root}/quarantine"
         self.ledger_path = f"{self.root}/ingested_files"
 
-    def ingested_files(self) -> DataFrame:
+    def ledger(self) -> DataFrame:
+        """``file_id, run`` of every committed file."""
         try:
-            return self.spark.read.parquet(self.ledger_path).select("file_id").distinct()
+            return self.spark.read.parquet(self.ledger_path).select("file_id", "run")
         except Exception:  # the ledger does not exist before the first run
-            return self.spark.createDataFrame([], "file_id bigint")
+            return self.spark.createDataFrame([], "file_id bigint, run string")
+
+    def ingested_files(self) -> DataFrame:
+        return self.ledger().select("file_id").distinct()
 
     def ingest(self, raw: DataFrame) -> int:
         """Ingest every file of ``raw`` not yet in the ledger; returns the
         number of files ingested."""
         ensure_dir(self.root)
-        done = self.ingested_files()
-        pending = raw.join(done, "file_id", "left_anti")
+        pending = raw.join(self.ingested_files(), "file_id", "left_anti")
         pending_files = pending.select("file_id").distinct().cache()
         n_files = pending_files.count()
         if n_files == 0:
             pending_files.unpersist()
             return 0
+        run = "r" + uuid.uuid4().hex[:16]
         parsed = parse_lines(pending)
         # Range partitioning on (file, line) keeps a small file in one task
         # and splits a large one over several, instead of one task per file.
-        writer_conf = {"partitionOverwriteMode": "dynamic"}
         (typed_columns(parsed.where(F.col("_reason").isNull()))
          .repartitionByRange("file_id", "line_no")
-         .write.options(**writer_conf).mode("overwrite").partitionBy("file_id")
-         .parquet(self.typed_path))
+         .write.partitionBy("file_id").parquet(f"{self.typed_path}/run={run}"))
         (parsed.where(F.col("_reason").isNotNull()).select(
             "line_id", "file_id", "line_no",
             F.col("_reason").alias("reason"),
@@ -142,36 +153,36 @@ class RegisterStore:
             F.col("warranty_end").alias("raw_warranty_end"),
             F.col("closure_date").alias("raw_closure_date"),
         ).repartitionByRange("file_id", "line_no")
-         .write.options(**writer_conf).mode("overwrite").partitionBy("file_id")
-         .parquet(self.quarantine_path))
-        pending_files.write.mode("append").parquet(self.ledger_path)
+         .write.partitionBy("file_id").parquet(f"{self.quarantine_path}/run={run}"))
+        pending_files.withColumn("run", F.lit(run)).write.mode("append").parquet(self.ledger_path)
         pending_files.unpersist()
         return n_files
 
+    def _committed(self, path: str, schema: str, columns) -> DataFrame:
+        try:
+            table = self.spark.read.parquet(path)
+        except Exception:  # nothing written yet
+            return self.spark.createDataFrame([], schema).select(*columns)
+        return table.join(self.ledger(), ["file_id", "run"], "left_semi").select(*columns)
+
     def register(self) -> DataFrame:
-        """The typed register, columns in their usual order."""
-        return self.spark.read.parquet(self.typed_path).select(*model.REGISTER_COLUMNS)
+        """The typed register of committed runs, columns in their usual order."""
+        return self._committed(self.typed_path, self.TYPED_SCHEMA, model.REGISTER_COLUMNS)
 
     def register_file(self, file_id: int) -> DataFrame:
-        """The typed lines of one file, read from its own partition folder
-        only, so no other partition is listed or opened."""
-        path = f"{self.typed_path}/file_id={file_id}"
-        if file_id in {r.file_id for r in self.ingested_files().where(F.col("file_id") == file_id).collect()}:
+        """The typed lines of one file, read from its own folder only, so no
+        other file's folder is listed or opened."""
+        runs = [r.run for r in self.ledger().where(F.col("file_id") == F.lit(file_id)).collect()]
+        if runs:
+            path = f"{self.typed_path}/run={runs[0]}/file_id={file_id}"
             try:
                 return self.spark.read.option("basePath", self.typed_path).parquet(path) \
                     .select(*model.REGISTER_COLUMNS)
-            except Exception:  # an ingested file whose lines were all rejected
+            except Exception:  # every line of the file was rejected
                 pass
-        schema = ("line_id bigint, file_id bigint, line_no bigint, miga_code bigint, exchange_name string, "
-                  "municipality string, province string, warranty_end date, closure_date date, remarks string")
-        return self.spark.createDataFrame([], schema)
+        return self.spark.createDataFrame([], self.TYPED_SCHEMA).select(*model.REGISTER_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        schema = ("line_id bigint, line_no bigint, reason string, raw_code string, "
-                  "raw_warranty_end string, raw_closure_date string, file_id bigint")
-        try:
-            table = self.spark.read.parquet(self.quarantine_path)
-        except Exception:  # no rejected line written yet
-            table = self.spark.createDataFrame([], schema)
-        return table.select("line_id", "file_id", "line_no", "reason", "raw_code",
-                            "raw_warranty_end", "raw_closure_date")
+        return self._committed(self.quarantine_path, self.QUARANTINE_SCHEMA,
+                               ("line_id", "file_id", "line_no", "reason", "raw_code",
+                                "raw_warranty_end", "raw_closure_date"))

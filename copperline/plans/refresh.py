@@ -6,8 +6,8 @@ State lives under one root folder (in the shared work area):
 * ``landed/`` - files loaded by this pipeline (file table and raw lines);
 * ``pending_loads/`` - register links that need loading but could not be
   fetched (no fetcher, or the fetch failed);
-* ``store/`` - the typed register and quarantine, partitioned by file, with
-  the ledger of ingested files;
+* ``store/`` - the typed register and quarantine, one folder per ingest run
+  partitioned by file, with the ledger of committed files;
 * ``runs/<id>/`` - the enriched register, report tables and CSV exports of
   one run.
 
@@ -118,7 +118,7 @@ class RefreshPipeline:
         for name, sections in (("national", rp.report_national(e)),
                                ("community", rp.report_by_community(e)),
                                ("province", rp.report_by_province(e))):
-            sections.write.mode("overwrite").parquet(f"{run_dir}/reports/{name}")
+            sections.write.parquet(f"{run_dir}/reports/{name}")
         rp.export_report(e, f"{run_dir}/exports/national", None, model.LEVELS)
         rp.export_report(e, f"{run_dir}/exports/community", "community", (model.PROVINCE,))
         rp.export_report(e, f"{run_dir}/exports/province", "province", ())

@@ -51,7 +51,7 @@ class LookupStream:
     @staticmethod
     def write_cards(cards: DataFrame, path: str) -> None:
         """Write the record cards the stream joins against."""
-        cards.write.mode("overwrite").parquet(path)
+        cards.write.parquet(path)
 
     def run_available(self) -> None:
         self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
