@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from copperline.jobs import sql_parts as sp
 from copperline.operators import history as hi
 from copperline.operators import publications as pub
-from copperline.session import fresh_folder
 from copperline.sources.tables import Tables
 
 P = "WITH " + sp.PUBLICATION_LINES
@@ -119,9 +118,3 @@ spans AS (
 SELECT l.miga_code, l.exchange_name, l.municipality, l.province, l.warranty_end, l.closure_date,
        s.first_published_at, s.last_published_at, s.listed_now
 FROM lastrow l JOIN spans s USING (miga_code)"""
-
-
-def current_state_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current state built by merging publications one at a time into a
-    fresh state table under the work folder."""
-    return current_state_upsert(spark, tables_dir, fresh_folder(spark, "current-state"))
