@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from copperline.session import work_root
+
 
 # A key with more fact rows than this is split over several tasks, one per
 # this many rows, up to MAX_SALTS tasks.
@@ -52,7 +54,11 @@ def salted_lookup_join(
     needs. Rows are never dropped or sampled. If the lookup side turns out
     small, AQE still switches the join to a broadcast at run time.
     """
-    hot = F.broadcast(hot_keys(facts, key, min_rows, max_salts))
+    # Both sides need the hot keys; checkpointing the small table once (in
+    # the shared checkpoint folder) keeps the fact side from being counted
+    # twice.
+    work_root(facts.sparkSession)
+    hot = F.broadcast(hot_keys(facts, key, min_rows, max_salts).checkpoint(eager=True))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (
         facts.join(hot, key, "left")
