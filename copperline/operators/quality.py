@@ -62,26 +62,29 @@ def encoding_guard(enriched: DataFrame, columns=("exchange_name", "municipality"
 def file_quality_summary(lines: DataFrame, files: DataFrame, provinces: DataFrame) -> DataFrame:
     """Per landed file: lines, rejections by first failed rule, valid lines
     with no province, and valid lines repeating a code already seen on an
-    earlier valid line of the same file. Files without lines get zeros."""
+    earlier valid line of the same file. Files without lines get zeros.
+
+    One scan: lines are counted per (file, code) first, so a file with a
+    repeated code is combined map-side, then summed per file."""
     parsed = parse_lines(lines).select("file_id", "_reason", F.col("_code").alias("code"))
-    dim = provinces.select(F.col("province_code").alias("_prefix"), F.lit(True).alias("_known"))
-    valid = parsed.where(F.col("_reason").isNull())
-    prefixed = valid.withColumn("_prefix", province_of("code")).join(dim, "_prefix", "left")
-    per_code = prefixed.groupBy("file_id", "code").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(F.when(F.col("_known").isNull(), F.lit(1))).alias("_orphans"),
-    )
-    valid_stats = per_code.groupBy("file_id").agg(
-        F.sum("_orphans").alias("orphans"),
-        F.sum(F.col("_n") - 1).alias("repeated_codes"),
+    per_code = parsed.groupBy("file_id", "code").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count(F.when(F.col("_reason") == F.lit(model.BAD_CODE), F.lit(1))).alias("_bad_code"),
+        F.count(F.when(F.col("_reason") == F.lit(model.BAD_WARRANTY_END), F.lit(1))).alias("_bad_w"),
+        F.count(F.when(F.col("_reason") == F.lit(model.BAD_CLOSURE_DATE), F.lit(1))).alias("_bad_c"),
+        F.count(F.when(F.col("_reason").isNull(), F.lit(1))).alias("_valid"),
     )
-    reasons = parsed.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("_reason") == F.lit(model.BAD_CODE), F.lit(1))).alias("bad_code"),
-        F.count(F.when(F.col("_reason") == F.lit(model.BAD_WARRANTY_END), F.lit(1))).alias("bad_warranty_end"),
-        F.count(F.when(F.col("_reason") == F.lit(model.BAD_CLOSURE_DATE), F.lit(1))).alias("bad_closure_date"),
+    dim = provinces.select(F.col("province_code").alias("_prefix"), F.lit(True).alias("_known"))
+    with_dim = per_code.withColumn("_prefix", province_of("code")).join(dim, "_prefix", "left")
+    per_file = with_dim.groupBy("file_id").agg(
+        F.sum("_lines").alias("lines"),
+        F.sum("_bad_code").alias("bad_code"),
+        F.sum("_bad_w").alias("bad_warranty_end"),
+        F.sum("_bad_c").alias("bad_closure_date"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("_valid")).otherwise(F.lit(0))).alias("orphans"),
+        F.sum(F.greatest(F.col("_valid") - 1, F.lit(0))).alias("repeated_codes"),
     )
-    out = files.select("file_id").join(reasons, "file_id", "left").join(valid_stats, "file_id", "left")
+    out = files.select("file_id").join(per_file, "file_id", "left")
     counts = ("lines", "bad_code", "bad_warranty_end", "bad_closure_date", "orphans", "repeated_codes")
     return out.select("file_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
@@ -89,25 +92,23 @@ def file_quality_summary(lines: DataFrame, files: DataFrame, provinces: DataFram
 def silent_updates(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Later copies of a URL whose content differs from the URL's first copy.
 
-    Content is the multiset of raw line tuples. Each line of a later copy
-    counts +1 for that copy; each line of the first copy counts +1 on the
-    first-copy side for every later copy of the URL. One aggregation by
-    (copy, tuple), whose grouping treats null equal to null, gives both
-    multiplicities; ``added`` and ``dropped`` sum their positive
-    differences."""
+    Content is the multiset of raw line tuples. A small roles table routes
+    each line in one scan: a later copy's lines count +1 for that copy, and
+    the first copy's lines count +1 on the first-copy side of every later
+    copy of its URL. One aggregation by (copy, tuple), whose grouping treats
+    null equal to null, gives both multiplicities; ``added`` and ``dropped``
+    sum their positive differences."""
     firsts = files.groupBy("url").agg(
         F.min(F.struct("landed_at", "file_id")).getField("file_id").alias("first_file_id"))
     later = files.join(firsts, "url").where(F.col("file_id") != F.col("first_file_id")) \
         .select("url", "file_id", "first_file_id")
-    content = lines.select("file_id", *CONTENT)
-    copy_side = content.join(later.select("file_id"), "file_id").select(
-        "file_id", *CONTENT, F.lit(1).alias("_c"), F.lit(0).alias("_f"))
-    first_side = content.withColumnRenamed("file_id", "first_file_id") \
-        .join(later.select("file_id", "first_file_id"), "first_file_id") \
-        .select("file_id", *CONTENT, F.lit(0).alias("_c"), F.lit(1).alias("_f"))
-    per_tuple = copy_side.unionByName(first_side).groupBy("file_id", *CONTENT).agg(
-        F.sum("_c").alias("_nc"), F.sum("_f").alias("_nf"))
-    diff = per_tuple.groupBy("file_id").agg(
+    roles = later.select(F.col("file_id").alias("_source"), F.col("file_id").alias("_copy"),
+                         F.lit(1).alias("_c"), F.lit(0).alias("_f")).unionByName(
+        later.select(F.col("first_file_id").alias("_source"), F.col("file_id").alias("_copy"),
+                     F.lit(0).alias("_c"), F.lit(1).alias("_f")))
+    routed = lines.select(F.col("file_id").alias("_source"), *CONTENT).join(roles, "_source")
+    per_tuple = routed.groupBy("_copy", *CONTENT).agg(F.sum("_c").alias("_nc"), F.sum("_f").alias("_nf"))
+    diff = per_tuple.groupBy(F.col("_copy").alias("file_id")).agg(
         F.sum(F.greatest(F.col("_nc") - F.col("_nf"), F.lit(0))).cast("bigint").alias("added"),
         F.sum(F.greatest(F.col("_nf") - F.col("_nc"), F.lit(0))).cast("bigint").alias("dropped"),
     )
