@@ -101,9 +101,9 @@ def status_as_of_series(enriched: DataFrame, first_month: _dt.date, last_month:
                                F.col("_e.closed").alias("_closed"), F.col("_e.warranty").alias("_warranty")) \
         .where(F.col("_i") <= F.lit(len(dates)))
     deltas = bucketed.groupBy(group, "_i").agg(F.sum("_closed").alias("_dc"), F.sum("_warranty").alias("_dw"))
-    totals = named.groupBy(group).agg(F.count(F.lit(1)).alias("_named"))
-    groups = enriched.select(group).where(F.col(group).isNotNull()).distinct() \
-        .join(totals, group, "left")
+    # Every group present, with its named-row count, in one aggregation.
+    groups = enriched.where(F.col(group).isNotNull()).groupBy(group).agg(
+        F.count("exchange_name").alias("_named"))
     grid = F.array(*[F.struct(F.lit(i + 1).alias("_i"), F.lit(d).alias("as_of")) for i, d in enumerate(dates)])
     series = groups.select(group, F.coalesce("_named", F.lit(0)).alias("_named"), F.explode(grid).alias("_g")) \
         .select(group, "_named", "_g._i", "_g.as_of")
