@@ -57,11 +57,9 @@ ans AS (
 )"""
 
 
-def _answers(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    validated = search.validate_requests(t.code_requests(), keep=keep)
-    cards = search.record_card(search.first_match(enriched(spark, tables_dir)))
-    return search.lookup(validated, cards)
+def _requests_and_cards(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    validated = search.validate_requests(Tables(spark, tables_dir).code_requests(), keep=("requested_at",))
+    return validated, search.record_card(search.first_match(enriched(spark, tables_dir)))
 
 
 def validate_code(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +90,7 @@ RECORD_CARD_SQL = "WITH " + sp.ENRICHED_LINES + FIRST_MATCHES + "\nSELECT * FROM
 def lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct request resolved to an outcome, with the card of found
     codes."""
-    return _answers(spark, tables_dir).select("request_id", "outcome", *search.CARD_FIELDS)
+    return search.lookup(*_requests_and_cards(spark, tables_dir))
 
 
 LOOKUP_BATCH_SQL = ANSWERS + """
@@ -103,7 +101,7 @@ FROM ans"""
 
 def lookup_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct requests per day and outcome."""
-    return search.outcome_daily(_answers(spark, tables_dir, keep=("requested_at",)))
+    return search.outcome_daily(*_requests_and_cards(spark, tables_dir))
 
 
 LOOKUP_OUTCOME_DAILY_SQL = ANSWERS + """
@@ -112,7 +110,7 @@ SELECT CAST(requested_at AS DATE) AS request_date, outcome, count(*) AS n FROM a
 
 def top_requested_codes(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` codes most often found by searchers."""
-    return search.top_found_codes(_answers(spark, tables_dir), k)
+    return search.top_found_codes(*_requests_and_cards(spark, tables_dir), k)
 
 
 TOP_REQUESTED_CODES_SQL = ANSWERS + """

@@ -1,13 +1,7 @@
-"""Join helpers that keep big joins shuffle-safe under skew.
+"""A lookup join that stays even when a few keys hold most of the rows.
 
-Sizes are never assumed: dimension joins rely on Spark's size-based choice
-(``spark.sql.autoBroadcastJoinThreshold`` on file statistics, and AQE's
-runtime re-planning on measured shuffle sizes), which broadcasts a side only
-when it is known to be small and shuffle-joins it otherwise.
-
-For a fact side whose keys are skewed (one key may hold a third of all
-rows), :func:`salted_lookup_join` splits each hot key over as many tasks as
-its row count needs.
+Joins against dimensions of unknown size are left to Spark, which broadcasts
+a side only when its measured size allows it.
 """
 
 from __future__ import annotations
@@ -15,62 +9,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from copperline.session import work_root
-
-
-# A key with more fact rows than this is split over several tasks, one per
-# this many rows, up to MAX_SALTS tasks.
-HOT_KEY_ROWS = 200_000
-MAX_SALTS = 4096
-
-
-def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, max_salts: int = MAX_SALTS) -> DataFrame:
-    """Keys with more than ``min_rows`` fact rows, with ``_salts``: the
-    number of tasks to spread each over (one per ``min_rows`` rows, at most
-    ``max_salts``), so per-task work stays bounded however large a key grows.
-
-    The counts are map-side combined before the shuffle. At most
-    ``rows / min_rows`` keys can qualify (a few bytes each), so the result is
-    small enough to broadcast."""
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    salts = F.least(F.lit(max_salts), F.ceil(F.col("_n") / F.lit(min_rows))).cast("int")
-    return counts.where(F.col("_n") > F.lit(min_rows)).select(key, salts.alias("_salts"))
-
-
-def salted_lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "left",
-    min_rows: int = HOT_KEY_ROWS,
-    max_salts: int = MAX_SALTS,
-) -> DataFrame:
-    """Join ``facts`` to ``lookup`` (at most one row per ``key``).
-
-    Hot keys (see :func:`hot_keys`) get a salt on the fact side, taken from a
-    hash of the whole row so a recomputed task salts the same way, and their
-    lookup row is replicated once per salt; all other keys join with salt 0.
-    A hot key's rows are thereby spread over as many tasks as its size
-    needs. Rows are never dropped or sampled. If the lookup side turns out
-    small, AQE still switches the join to a broadcast at run time.
-    """
-    # Both sides need the hot keys; checkpointing the small table once (in
-    # the shared checkpoint folder) keeps the fact side from being counted
-    # twice.
-    work_root(facts.sparkSession)
-    hot = F.broadcast(hot_keys(facts, key, min_rows, max_salts).checkpoint(eager=True))
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
-    salted_facts = (
-        facts.join(hot, key, "left")
-        .withColumn("_salt", F.when(F.col("_salts").isNotNull(), F.pmod(row_hash, F.col("_salts")))
-                    .otherwise(F.lit(0)).cast("int"))
-        .drop("_salts")
-    )
-    salted_lookup = (
-        lookup.join(hot, key, "left")
-        .withColumn("_salt", F.explode(
-            F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1))
-            .otherwise(F.array(F.lit(0)))))
-        .drop("_salts")
-    )
-    return salted_facts.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+# A key is frequent if it holds more than this share of all rows. There can be
+# fewer than 1 / FREQUENT_SHARE such keys, whatever the size of the table.
+FREQUENT_SHARE = 1 / 256
+
+
+def frequent_keys(facts: DataFrame, key: str, share: float = FREQUENT_SHARE) -> list:
+    """The keys that hold more than ``share`` of the rows of ``facts``: fewer
+    than ``1 / share`` values. Counts are combined before the shuffle."""
+    counts = facts.rollup(key).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("is_total"))
+    largest = counts.orderBy(F.desc("n")).limit(int(1 / share) + 2).collect()
+    total = max((r["n"] for r in largest if r["is_total"]), default=0)
+    return [r[key] for r in largest if not r["is_total"] and r[key] is not None and r["n"] > total * share]
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, share: float = FREQUENT_SHARE) -> DataFrame:
+    """``facts`` with the columns of ``lookup``, which has at most one row for
+    each ``key``; null where there is none.
+
+    Rows of frequent keys get their few lookup rows by broadcast and are
+    spread over all tasks of the join for the other keys, as are rows without
+    a key. No task gets more than about ``share`` of the rows by one key."""
+    frequent = frequent_keys(facts, key, share)
+    others = [c for c in lookup.columns if c != key]
+    apart = F.col(key).isin(frequent) if frequent else F.lit(False)
+    left = facts.withColumns({
+        "_rare": F.when(~apart, F.col(key)),
+        "_deal": F.when(apart | F.col(key).isNull(), F.xxhash64(*facts.columns)).otherwise(F.xxhash64(key)),
+    })
+    rare = lookup.where(~apart).select(
+        F.col(key).alias("_rare"), F.xxhash64(key).alias("_deal"), F.struct(*others).alias("_found"))
+    joined = left.join(rare, ["_rare", "_deal"], "left")
+    if frequent:
+        few = lookup.where(apart).select(F.col(key).alias("_often"), F.struct(*others).alias("_known"))
+        joined = joined.join(F.broadcast(few), F.col(key) == F.col("_often"), "left")
+        joined = joined.withColumn("_found", F.coalesce("_found", "_known"))
+    return joined.select(*facts.columns, *[F.col(f"_found.{c}").alias(c) for c in others])

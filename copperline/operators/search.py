@@ -3,19 +3,20 @@
 A request is validated (format, 64-bit range, province prefix 1..53), then
 looked up among the first rows per code of the enriched register. Requests
 are deduplicated by ``request_id`` first (a request delivered twice is one
-request). One code may hold a large share of all requests, so the lookup join
-salts hot codes (see :func:`copperline.operators.joins.salted_lookup_join`).
+request). One code may hold a large share of all requests, so answers come from
+:func:`copperline.operators.joins.lookup_join`, and statistics count the
+requests of each code before they look it up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from copperline import model
 from copperline.functions.codes import code_validity
 from copperline.functions.dates import day_first_text
-from copperline.operators.joins import HOT_KEY_ROWS, salted_lookup_join
+from copperline.operators.joins import lookup_join
 
 CARD_FIELDS = ("miga_code_text", "status", "exchange_name", "municipality", "province",
                "warranty_end_text", "closure_date_text")
@@ -64,39 +65,44 @@ def record_card(first: DataFrame) -> DataFrame:
     )
 
 
-def lookup(validated: DataFrame, cards: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def outcome_of(validity: Column, found: Column) -> Column:
+    """The validity label of an invalid request; else whether its code has a
+    card."""
+    return (F.when(validity != F.lit(model.VALID), validity)
+            .when(found, F.lit(model.FOUND)).otherwise(F.lit(model.NOT_FOUND)))
+
+
+def lookup(validated: DataFrame, cards: DataFrame) -> DataFrame:
     """Resolve validated requests against record cards.
 
-    ``outcome`` is the validity label for invalid requests; a valid code is
-    ``FOUND`` when it has a card, else ``NOT_FOUND``. Only valid requests
-    carry a join key, so invalid ones never match. Card fields are null
-    unless found. Extra columns of ``validated`` are carried along."""
+    Only valid requests carry a join key; the others are dealt evenly over
+    the join's tasks and match nothing. Card fields are null unless found."""
     keyed = validated.withColumn(
         "_key", F.when(F.col("validity") == F.lit(model.VALID), F.col("miga_code")))
-    card_side = cards.withColumnRenamed("miga_code", "_key").withColumn("_found", F.lit(True))
-    joined = salted_lookup_join(keyed, card_side, "_key", "left", min_rows=hot_rows)
-    outcome = (
-        F.when(F.col("validity") != F.lit(model.VALID), F.col("validity"))
-        .when(F.col("_found"), F.lit(model.FOUND))
-        .otherwise(F.lit(model.NOT_FOUND))
-    )
-    extra = [c for c in validated.columns if c not in ("request_id", "miga_code", "validity")]
-    return joined.select("request_id", outcome.alias("outcome"), *CARD_FIELDS, "miga_code", *extra)
+    card_side = cards.select(F.col("miga_code").alias("_key"), *CARD_FIELDS, F.lit(True).alias("_card"))
+    joined = lookup_join(keyed, card_side, "_key")
+    return joined.select("request_id", outcome_of(F.col("validity"), F.col("_card")).alias("outcome"), *CARD_FIELDS)
 
 
-def outcome_daily(answers: DataFrame) -> DataFrame:
-    """Requests per calendar day of ``requested_at`` and outcome."""
-    return answers.groupBy(F.to_date("requested_at").alias("request_date"), "outcome").agg(
-        F.count(F.lit(1)).alias("n"))
+def outcome_daily(validated: DataFrame, cards: DataFrame) -> DataFrame:
+    """Requests per calendar day of ``requested_at`` and outcome. Requests are
+    counted by day and code first, so the join sees each pair once."""
+    code = F.when(F.col("validity") == F.lit(model.VALID), F.col("miga_code"))
+    counts = validated.groupBy(
+        F.to_date("requested_at").alias("request_date"), "validity", code.alias("_key")).agg(F.count(F.lit(1)).alias("n"))
+    known = cards.select(F.col("miga_code").alias("_key"), F.lit(True).alias("_card"))
+    return counts.join(known, "_key", "left").groupBy(
+        "request_date", outcome_of(F.col("validity"), F.col("_card")).alias("outcome")).agg(F.sum("n").alias("n"))
 
 
-def top_found_codes(answers: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` codes most often found, ties by smaller code.
+def top_found_codes(validated: DataFrame, cards: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` codes most often found, ties by smaller code. Each code is
+    looked up once, with its count.
 
     ``orderBy(...).limit(k)`` plans a per-partition top-k merged in one
     final task, so only ``k`` rows per partition move."""
-    counts = answers.where(F.col("outcome") == F.lit(model.FOUND)).groupBy("miga_code").agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = validated.where(F.col("validity") == F.lit(model.VALID)).groupBy("miga_code").agg(
+        F.count(F.lit(1)).alias("n")).join(cards.select("miga_code"), "miga_code")
     top = counts.orderBy(F.desc("n"), F.asc("miga_code")).limit(k)
     w = Window.orderBy(F.desc("n"), F.asc("miga_code"))
     return top.select(F.row_number().over(w).cast("bigint").alias("position"), "miga_code", "n")

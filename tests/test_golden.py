@@ -8,6 +8,7 @@ a code whose province prefix (53) has no province.
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import os
 import tempfile
@@ -147,23 +148,38 @@ def test_search_outcomes(spark, enriched):
         ("810001", "01/02/2024", "01/08/2024")
 
 
-def test_hot_codes_are_salted_without_changing_answers(spark, enriched):
-    # Many made-up requests for one code, and a few for others.
-    rows = [(i, "2810001", dt.datetime(2021, 10, 1)) for i in range(300)]
-    rows += [(1000 + i, c, dt.datetime(2021, 10, 2)) for i, c in enumerate(["2810002", "100000", "x"])]
+def test_frequent_codes_and_invalid_requests_are_dealt_evenly(spark, enriched):
+    # Made-up requests: most for one code, a third invalid, a few others.
+    rows = [(i, "2810001", dt.datetime(2021, 10, 1)) for i in range(2000)]
+    rows += [(5000 + i, "x", dt.datetime(2021, 10, 1)) for i in range(1000)]
+    rows += [(9000 + i, c, dt.datetime(2021, 10, 2)) for i, c in enumerate(["2810002", "100000"])]
     requests = spark.createDataFrame(rows, "request_id bigint, code_text string, requested_at timestamp_ntz")
-    validated = search.validate_requests(requests)
+    validated = search.validate_requests(requests, keep=("requested_at",))
     cards = search.record_card(search.first_match(enriched))
-    plain = {tuple(r) for r in search.lookup(validated, cards, hot_rows=10**9).collect()}
-    salted = {tuple(r) for r in search.lookup(validated, cards, hot_rows=50).collect()}
-    assert plain == salted
-    assert len(salted) == 303
-
-
-def test_salt_count_follows_the_key_size(spark):
-    from copperline.operators.joins import hot_keys
-    # Made-up keys: one with 1,000 rows, one with 120, one with 10.
-    rows = [(1,)] * 1000 + [(2,)] * 120 + [(3,)] * 10
-    facts = spark.createDataFrame(rows, "k bigint")
-    got = {r.k: r._salts for r in hot_keys(facts, "k", min_rows=100, max_salts=8).collect()}
-    assert got == {1: 8, 2: 2}
+    answers = search.lookup(validated, cards)
+    plain = {r.miga_code for r in cards.collect()}
+    expected = {r.request_id: r.validity if r.validity != model.VALID else
+                model.FOUND if r.miga_code in plain else model.NOT_FOUND for r in validated.collect()}
+    assert {r.request_id: r.outcome for r in answers.collect()} == expected
+    daily = {tuple(r) for r in search.outcome_daily(validated, cards).collect()}
+    counted = collections.Counter((dt.date(2021, 10, 1 if i < 9000 else 2), o) for i, o in expected.items())
+    assert daily == {(*k, n) for k, n in counted.items()}
+
+
+def test_no_task_of_a_lookup_join_gets_most_rows(spark):
+    from copperline.operators.joins import frequent_keys, lookup_join
+    # Made-up keys: half of the rows share one, a quarter have none.
+    facts = spark.range(8000).selectExpr("id", "case when id % 4 < 2 then -1 when id % 4 = 2 then id end as k")
+    lookup = spark.range(-1, 4000).selectExpr("id as k", "id * 2 as v")
+    assert frequent_keys(facts, "k") == [-1]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = lookup_join(facts, lookup, "k").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.id, r.v) for r in joined) == [
+        (i, -2 if i % 4 < 2 else i * 2 if i % 4 == 2 and i < 4000 else None) for i in range(8000)]
+    assert max(collections.Counter(r.task for r in joined).values()) < 2000
