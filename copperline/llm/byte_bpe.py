@@ -14,20 +14,24 @@ the time grows in proportion to the length.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable
+import itertools
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from copperline.llm.word_ids import WordEncoder, runs
+
 # Texts are split by this pattern first; each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPACES = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
 # Entries a worker remembers of each kind; bounds its memory.
-PIECES_KEPT = 200_000
-PREFIXES_KEPT = 500_000
+PIECES_KEPT = 600_000
+PREFIXES_KEPT = 200_000
 PAIRS_KEPT = 1_000_000
 # Pieces up to this length share the last tokens of their common prefixes.
 SHORT_PIECE = 40
@@ -46,6 +50,10 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = dict(zip(ranks.values(), ranks.keys()))
         self.longest = max(map(len, ranks))
+        listed = [self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)]
+        self.sizes = np.array([len(t) for t in listed], np.int32)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.store = np.frombuffer(b"".join(listed), np.uint8)
         self.pieces_of = regex.compile(pattern).findall
         self.halves: dict[int, tuple[int, int]] = {}
         self.apart: dict[tuple[int, int], bool] = {}
@@ -147,17 +155,19 @@ class PrefixEncoder:
         self.known[piece] = ids
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> list[int]:
         """Ids of a whole text."""
         ids: list[int] = []
         known, encode_piece = self.known.get, self.encode_piece
         for piece in self.pieces_of(text):
             ids += known(piece) or encode_piece(piece)
-        return np.array(ids, np.int32)
+        return ids
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that ``ids`` stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        return self.store[np.repeat(self.begins[ids] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
 
 
 class EditableEncoding:
@@ -198,29 +208,43 @@ def prefix_encoder(ranks: str, pattern: str) -> PrefixEncoder:
     return PrefixEncoder(parse_ranks(ranks), pattern)
 
 
-def _column(kind: str, of: Callable[[pa.Array], pa.Array], values: str | Column) -> Column:
-    @F.arrow_udf(kind)
-    def apply(column: pa.Array) -> pa.Array:
-        return of(column)
-    return apply(values)
+@lru_cache(maxsize=2)
+def word_encoder(ranks: str) -> WordEncoder:
+    """The same for many texts, by their words."""
+    encode = prefix_encoder(ranks, SPLIT_PATTERN).encode
+    return WordEncoder(lambda words: map(encode, words), spaced=True)
 
 
-def encode_column(text: str | Column, ranks: str, pattern: str = SPLIT_PATTERN) -> Column:
+def encode_column(text: str | Column, ranks: str) -> Column:
     """The ids of ``text`` as an array; an empty array if null or empty.
     ``ranks`` is the text of a ranks file. No text is taken for a special
     token."""
+    @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = prefix_encoder(ranks, pattern)
-        ids = [encoder.encode(t.as_py() or "") for t in texts]
-        edges = np.concatenate([[0], np.cumsum([len(i) for i in ids], dtype=np.int64)])
-        return pa.ListArray.from_arrays(
-            pa.array(edges, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
-    return _column("array<int>", encode, text)
-
-
-def decode_column(ids: str | Column, ranks: str, pattern: str = SPLIT_PATTERN) -> Column:
+        flat, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        texts = pc.fill_null(texts, "")
+        # The split pattern always cuts before a space that follows no other.
+        whole = pc.match_substring_regex(texts, SPACES).to_numpy(zero_copy_only=False)
+        for start, length in runs(texts):
+            for odd, group in itertools.groupby(range(start, start + length), whole.__getitem__):
+                group = list(group)
+                if odd:
+                    ids = [prefix_encoder(ranks, SPLIT_PATTERN).encode(texts[i].as_py()) for i in group]
+                    flat += [np.array(x, np.int32) for x in ids]
+                    sizes.append(np.array([len(x) for x in ids]))
+                else:
+                    ids, counts = word_encoder(ranks).encode(texts.slice(group[0], len(group)))
+                    flat.append(ids)
+                    sizes.append(counts)
+        edges = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(flat)))
+    return encode(text)
+
+
+def decode_column(ids: str | Column, ranks: str) -> Column:
     """The bytes that an array of ids stands for; null if it is null."""
+    @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        encoder = prefix_encoder(ranks, pattern)
+        encoder = prefix_encoder(ranks, SPLIT_PATTERN)
         return pa.array([encoder.decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.binary())
-    return _column("binary", decode, ids)
+    return decode(ids)

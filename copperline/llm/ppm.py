@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copperline.llm.graph import shared_table
-from copperline.llm.token_files import slices
+from copperline.llm.word_ids import runs
 
 ORDER = 5
 SYMBOL_BITS = 9
@@ -80,7 +80,7 @@ def _counts(order: int):
     def count(table: pa.Table) -> pa.Table:
         found: dict[int, list] = {GRAM: [], TOKEN: []}
         for batch in table.to_batches():
-            for part in slices(batch, 3, SLICE_BYTES):
+            for part in (batch.slice(*run) for run in runs(batch.column(3), SLICE_BYTES)):
                 trained = part.column(2).to_numpy(zero_copy_only=False)
                 for kind, keys, sizes in ((GRAM, *grams(part.column(3), order)), (TOKEN, *tokens(part.column(3)))):
                     codes, distinct = pd.factorize(keys)
@@ -194,7 +194,7 @@ def _scores(order: int, trained: int, distinct: int):
         room = trained + 0.5 * (distinct + 1)
         parts = []
         for batch in docs.to_batches():
-            for part in slices(batch, 3, SLICE_BYTES):
+            for part in (batch.slice(*run) for run in runs(batch.column(3), SLICE_BYTES)):
                 total, _ = _per_text(*grams(part.column(3), order), *sides[GRAM], 0.0)
                 keys, sizes = tokens(part.column(3))
                 base, known = _per_text(keys, sizes, sides[TOKEN][0], np.log10((sides[TOKEN][1] + 0.5) / room),

@@ -10,19 +10,27 @@ document's ids or only the lengths without reading the rest.
 from __future__ import annotations
 
 import itertools
+import json
 import os
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from copperline.llm.word_ids import WordEncoder, runs
+
+# Pieces of words whose ids a worker remembers; bounds its memory.
+PIECES_KEPT = 600_000
 SCHEMA = "shard int, doc_id bigint, first bigint, n_tokens bigint, tokens array<int>"
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -33,71 +41,41 @@ PARQUET_OPTIONS = {
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "1000",
 }
-# Words whose ids a worker remembers; bounds its memory.
-WORDS_KEPT = 400_000
-BYTES_AT_ONCE = 8 << 20
-
-
-class WordEncoder:
-    """Encodes texts word by word and remembers the words' ids.
-
-    Fit for tokenizers that drop white space and never join what a space
-    parts; their ids for a text are those of its words, one after another."""
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, np.ndarray] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and the number of ids of each text."""
-        words = pc.split_pattern(pc.fill_null(texts, ""), " ")
-        coded = pc.dictionary_encode(words.flatten())
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.int32)
-        ids = [self.known[w] for w in distinct]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        store = np.concatenate([np.empty(0, np.int32), *ids])
-        at = coded.indices.to_numpy()
-        taken, ends = sizes[at], np.cumsum(sizes[at])
-        begins = (np.cumsum(sizes) - sizes)[at] - (ends - taken)
-        flat = store[np.repeat(begins, taken) + np.arange(ends[-1] if len(ends) else 0)]
-        of_words = np.concatenate([[0], ends])
-        edges = words.offsets.to_numpy() - words.offsets[0].as_py()
-        return flat, np.diff(of_words[edges])
-
 
 @lru_cache(maxsize=2)
 def word_encoder(definition: str) -> WordEncoder:
     """The encoder for a tokenizer, kept for a worker's later tasks."""
-    return WordEncoder(definition)
-
-
-def slices(batch: pa.RecordBatch, column: int, most_bytes: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows of up to ``most_bytes`` of text; a longer
-    text is a run of its own."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
-    start = total = 0
-    for i, size in enumerate(sizes):
-        if total and total + size > most_bytes:
-            yield batch.slice(start, i - start)
-            start, total = i, 0
-        total += int(size)
-    if start < len(sizes):
-        yield batch.slice(start)
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    split = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+    pieces_of, known = regex.compile(split).findall, {}
+
+    def encode(words: list[str]) -> Iterator[list[int]]:
+        """The tokenizer lower-cases words and cuts them into pieces. The
+        pieces repeat far more often than the words."""
+        cut = [pieces_of(w.lower()) if keeps_its_letters(w) else [w] for w in words]
+        if len(known) > PIECES_KEPT:
+            known.clear()
+        new = list({p for pieces in cut for p in pieces if p not in known})
+        known.update(zip(new, (array("i", e.ids) for e in tokenizer.encode_batch(new, add_special_tokens=False))))
+        return (itertools.chain.from_iterable(map(known.__getitem__, pieces)) for pieces in cut)
+    return WordEncoder(encode)
+
+
+def keeps_its_letters(word: str) -> bool:
+    """Whether composing and lower-casing a word changes its letters one by
+    one, so that its pieces can be told before."""
+    return word.isascii() or (
+        unicodedata.is_normalized("NFC", word) and len(word.lower()) == len(word) and "\u03a3" not in word)
 
 
 def _encoder(definition: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
         shard, first = TaskContext.get().partitionId(), 0
-        for batch in itertools.chain.from_iterable(slices(b, 1) for b in batches):
-            flat, sizes = encoder.encode(batch.column(1))
+        for batch in (b.slice(*run) for b in batches for run in runs(b.column(1))):
+            flat, sizes = encoder.encode(pc.fill_null(batch.column(1), ""))
             ends = np.cumsum(sizes)
             flat = np.insert(flat, ends, end_id)
             sizes = sizes + 1
@@ -117,8 +95,8 @@ def write_tokens(docs: DataFrame, tokenizer_definition: str, end_id: int, path:
     that order and ``first`` counts the ids before the document in its file.
     Every document ends with ``end_id``; a null or empty text has only that.
     Rows without ``doc_id`` come first; rows with equal ``doc_id`` are all
-    kept, in the order of their texts. The tokenizer must drop white space
-    (see :class:`WordEncoder`)."""
+    kept, in the order of their texts' hashes. The tokenizer must drop white
+    space and never join what a space parts."""
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text"))
     ordered = ordered.sortWithinPartitions("doc_id", F.xxhash64("text"))
     tokens = ordered.mapInArrow(_encoder(tokenizer_definition, end_id), SCHEMA)
