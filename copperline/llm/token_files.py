@@ -30,7 +30,9 @@ from tokenizers import Tokenizer
 from copperline.llm.word_ids import WordEncoder, runs
 
 # Pieces of words whose ids a worker remembers; bounds its memory.
-PIECES_KEPT = 600_000
+PIECES_KEPT = 300_000
+# The tokenizer library's results are large, so they are taken a few at a time.
+PIECES_AT_ONCE = 2000
 SCHEMA = "shard int, doc_id bigint, first bigint, n_tokens bigint, tokens array<int>"
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -58,9 +60,11 @@ def word_encoder(definition: str) -> WordEncoder:
         if len(known) > PIECES_KEPT:
             known.clear()
         new = list({p for pieces in cut for p in pieces if p not in known})
-        known.update(zip(new, (array("i", e.ids) for e in tokenizer.encode_batch(new, add_special_tokens=False))))
+        for part in itertools.batched(new, PIECES_AT_ONCE):
+            found = tokenizer.encode_batch(list(part), add_special_tokens=False)
+            known.update(zip(part, (array("i", e.ids) for e in found)))
         return (itertools.chain.from_iterable(map(known.__getitem__, pieces)) for pieces in cut)
-    return WordEncoder(encode)
+    return WordEncoder(encode, words_kept=PIECES_KEPT)
 
 
 def keeps_its_letters(word: str) -> bool:

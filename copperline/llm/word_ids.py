@@ -34,8 +34,9 @@ class WordEncoder:
     words. With ``spaced``, each word but a text's first has its space before
     it; otherwise spaces are dropped."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], spaced: bool = False):
-        self.encode_words, self.spaced = encode_words, spaced
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], spaced: bool = False,
+                 words_kept: int = WORDS_KEPT):
+        self.encode_words, self.spaced, self.words_kept = encode_words, spaced, words_kept
         self.known: dict[str, bytes] = {}  # ids as 32-bit integers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +52,7 @@ class WordEncoder:
             used[kind] = 1
             distinct = [" " * (k & 1) + distinct[k >> 1] for k in np.nonzero(used)[0].tolist()]
             at = (np.cumsum(used) - 1)[kind]
-        if len(self.known) > WORDS_KEPT:
+        if len(self.known) > self.words_kept:
             self.known.clear()
         new = [w for w in distinct if w not in self.known]
         self.known.update(zip(new, (array("i", found).tobytes() for found in self.encode_words(new))))
