@@ -24,7 +24,7 @@ LETTER = regex.compile(r"\p{L}")
 BUCKET_BITS = 16
 LONGEST_GRAM = 3
 # Characters scored at once; bounds the memory of a task.
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 18
 # A text's evidence counts as that of so many n-grams at most, since
 # overlapping n-grams are not independent.
 EVIDENCE_GRAMS = 60

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from copperline.llm.graph import shared_table
 from copperline.llm.word_ids import WordEncoder, runs
 
 # Pieces of words whose ids a worker remembers; bounds its memory.
@@ -115,7 +116,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     # One row for each file, so one task can add them up.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return rows.join(starts, "shard").select(
+    return rows.join(shared_table(starts, "starts"), "shard").select(
         "doc_id", (F.col("base") + F.col("first")).alias("start"), "n_tokens", "tokens")
 
 
