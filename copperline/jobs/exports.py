@@ -21,9 +21,9 @@ def export_listing(spark: SparkSession, listing: DataFrame, folder: str) -> Data
     return cf.read_listing_csv(spark, f"{folder}/listing")
 
 
-def export_csv(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def export_csv(spark: SparkSession, tables_dir: str, folder: str | None = None, as_of=None) -> DataFrame:
     """Export the full listing (all statuses) and return it as read back."""
-    listing = li.listing(enriched(spark, tables_dir))
+    listing = li.listing(enriched(spark, tables_dir, as_of))
     return export_listing(spark, listing, folder or fresh_folder(spark, "export"))
 
 

@@ -10,12 +10,12 @@ from copperline.session import fresh_folder
 
 
 def refresh_and_report(spark: SparkSession, tables_dir: str, state_root: str | None = None,
-                       fetch: Fetcher | None = None) -> DataFrame:
+                       fetch: Fetcher | None = None, as_of=None) -> DataFrame:
     """Resolve the current register link, load it if new, ingest new copies,
     rebuild the enriched register, write reports and exports, and return the
     area pivot. Without a fetcher, links needing a load are only recorded."""
     root = state_root or fresh_folder(spark, "refresh")
-    return RefreshPipeline(spark, tables_dir, root, fetch).run()
+    return RefreshPipeline(spark, tables_dir, root, fetch).run(as_of)
 
 
 # With nothing new to load the result is the pivot over the given tables.

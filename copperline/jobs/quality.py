@@ -31,9 +31,9 @@ SELECT a.miga_code, CAST(a.lines AS BIGINT) AS lines, nm.names, CAST(a.lines - a
 FROM a JOIN nm USING (miga_code) WHERE a.lines >= 2"""
 
 
-def province_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def province_mismatch(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Rows whose province text disagrees with their code's province."""
-    return qa.province_mismatch(enriched(spark, tables_dir), Tables(spark, tables_dir).province_map())
+    return qa.province_mismatch(enriched(spark, tables_dir, as_of), Tables(spark, tables_dir).province_map())
 
 
 PROVINCE_MISMATCH_SQL = E + f""",
@@ -46,9 +46,9 @@ m AS (
 SELECT * FROM m WHERE kind IS NOT NULL"""
 
 
-def date_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def date_order_violations(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Rows whose closure precedes the end of their guarantee."""
-    return qa.date_order_violations(enriched(spark, tables_dir))
+    return qa.date_order_violations(enriched(spark, tables_dir, as_of))
 
 
 DATE_ORDER_VIOLATIONS_SQL = E + """
@@ -56,9 +56,9 @@ SELECT line_id, miga_code, warranty_end, closure_date, CAST(warranty_end - closu
 FROM e WHERE closure_date < warranty_end"""
 
 
-def export_encoding_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_encoding_guard(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Rows whose text ISO-8859-1 cannot hold, so they cannot be exported."""
-    return qa.encoding_guard(enriched(spark, tables_dir))
+    return qa.encoding_guard(enriched(spark, tables_dir, as_of))
 
 
 def _bad(col: str) -> str:

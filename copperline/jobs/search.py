@@ -57,9 +57,9 @@ ans AS (
 )"""
 
 
-def _requests_and_cards(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _requests_and_cards(spark: SparkSession, tables_dir: str, as_of=None) -> tuple[DataFrame, DataFrame]:
     validated = search.validate_requests(Tables(spark, tables_dir).code_requests(), keep=("requested_at",))
-    return validated, search.record_card(search.first_match(enriched(spark, tables_dir)))
+    return validated, search.record_card(search.first_match(enriched(spark, tables_dir, as_of)))
 
 
 def validate_code(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,26 +71,26 @@ def validate_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 VALIDATE_CODE_SQL = "WITH " + VALIDATED + "\nSELECT request_id, miga_code, validity FROM v"
 
 
-def first_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_match(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """One row per code of the enriched register, the first in file order."""
-    return search.first_match(enriched(spark, tables_dir))
+    return search.first_match(enriched(spark, tables_dir, as_of))
 
 
 FIRST_MATCH_SQL = "WITH " + sp.ENRICHED_LINES + FIRST_MATCHES + "\nSELECT * FROM fm"
 
 
-def record_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_card(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The searcher's record card of every first match."""
-    return search.record_card(search.first_match(enriched(spark, tables_dir)))
+    return search.record_card(search.first_match(enriched(spark, tables_dir, as_of)))
 
 
 RECORD_CARD_SQL = "WITH " + sp.ENRICHED_LINES + FIRST_MATCHES + "\nSELECT * FROM card"
 
 
-def lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lookup_batch(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Every distinct request resolved to an outcome, with the card of found
     codes."""
-    return search.lookup(*_requests_and_cards(spark, tables_dir))
+    return search.lookup(*_requests_and_cards(spark, tables_dir, as_of))
 
 
 LOOKUP_BATCH_SQL = ANSWERS + """
@@ -99,18 +99,18 @@ SELECT request_id, outcome, miga_code_text, status, exchange_name, municipality,
 FROM ans"""
 
 
-def lookup_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lookup_outcome_daily(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Distinct requests per day and outcome."""
-    return search.outcome_daily(*_requests_and_cards(spark, tables_dir))
+    return search.outcome_daily(*_requests_and_cards(spark, tables_dir, as_of))
 
 
 LOOKUP_OUTCOME_DAILY_SQL = ANSWERS + """
 SELECT CAST(requested_at AS DATE) AS request_date, outcome, count(*) AS n FROM ans GROUP BY 1, 2"""
 
 
-def top_requested_codes(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+def top_requested_codes(spark: SparkSession, tables_dir: str, k: int = 20, as_of=None) -> DataFrame:
     """The ``k`` codes most often found by searchers."""
-    return search.top_found_codes(*_requests_and_cards(spark, tables_dir), k)
+    return search.top_found_codes(*_requests_and_cards(spark, tables_dir, as_of), k)
 
 
 TOP_REQUESTED_CODES_SQL = ANSWERS + """

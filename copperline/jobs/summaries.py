@@ -31,17 +31,17 @@ STATUS_COUNTS = (f"{_named('CERRADA')} AS closed, {_named('FIN GARANTÍA')} AS w
                  f"{_named('FECHA PROGRAMADA')} AS scheduled")
 
 
-def count_notified(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_notified(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Rows of the enriched register that carry a closure date."""
-    return su.count_notified(enriched(spark, tables_dir))
+    return su.count_notified(enriched(spark, tables_dir, as_of))
 
 
 COUNT_NOTIFIED_SQL = E + "\nSELECT count(closure_date) AS notified FROM e"
 
 
-def count_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_by_status(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Named exchanges per status present."""
-    return su.count_by_status(enriched(spark, tables_dir))
+    return su.count_by_status(enriched(spark, tables_dir, as_of))
 
 
 COUNT_BY_STATUS_SQL = E + f"\nSELECT status, {NAMED} AS n FROM e GROUP BY status"
@@ -55,9 +55,9 @@ def status_counts_filled(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 STATUS_COUNTS_FILLED_SQL = E + f"\nSELECT {STATUS_COUNTS} FROM e"
 
 
-def status_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+def status_shares(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The seven headline indicators."""
-    return su.status_shares(enriched(spark, tables_dir))
+    return su.status_shares(enriched(spark, tables_dir, as_of))
 
 
 def _shares_select(keys: str = "") -> str:
@@ -74,18 +74,18 @@ STATUS_SHARES_SQL = E + f""",
 s AS (SELECT count(closure_date) AS notified, {STATUS_COUNTS} FROM e)""" + _shares_select()
 
 
-def count_area_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_area_status(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Named exchanges per level, area and status."""
-    return su.count_area_status(enriched(spark, tables_dir))
+    return su.count_area_status(enriched(spark, tables_dir, as_of))
 
 
 COUNT_AREA_STATUS_SQL = E + LEVELS_SQL + f"""
 SELECT level, area, status, {NAMED} AS n FROM lan GROUP BY level, area, status"""
 
 
-def pivot_area_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pivot_area_status(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Areas by status with totals, for communities and provinces."""
-    return su.pivot_area_status(enriched(spark, tables_dir))
+    return su.pivot_area_status(enriched(spark, tables_dir, as_of))
 
 
 PIVOT_AREA_STATUS_SQL = E + LEVELS_SQL + f""",
@@ -100,9 +100,9 @@ SELECT level, 'All', CAST(sum(closed) AS BIGINT), CAST(sum(scheduled) AS BIGINT)
 FROM pt GROUP BY level"""
 
 
-def count_year_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_year_status(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Named exchanges per closure year and current status."""
-    return su.count_year_status(enriched(spark, tables_dir))
+    return su.count_year_status(enriched(spark, tables_dir, as_of))
 
 
 COUNT_YEAR_STATUS_SQL = E + f"""
@@ -110,9 +110,9 @@ SELECT CAST(year(closure_date) AS BIGINT) AS closure_year, status, {NAMED} AS n
 FROM e WHERE closure_date IS NOT NULL GROUP BY 1, 2"""
 
 
-def count_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_year(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Named exchanges per closure year."""
-    return su.count_year(enriched(spark, tables_dir))
+    return su.count_year(enriched(spark, tables_dir, as_of))
 
 
 COUNT_YEAR_SQL = E + f"""
@@ -120,9 +120,9 @@ SELECT CAST(year(closure_date) AS BIGINT) AS closure_year, {NAMED} AS n
 FROM e WHERE closure_date IS NOT NULL GROUP BY 1"""
 
 
-def cumulative_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cumulative_by_year(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Named closures per year and their running total."""
-    return su.cumulative_by_year(enriched(spark, tables_dir))
+    return su.cumulative_by_year(enriched(spark, tables_dir, as_of))
 
 
 CUMULATIVE_BY_YEAR_SQL = E + f""",
@@ -131,9 +131,9 @@ y AS (SELECT CAST(year(closure_date) AS BIGINT) AS closure_year, {NAMED} AS n
 SELECT closure_year, n, CAST(sum(n) OVER (ORDER BY closure_year) AS BIGINT) AS cumulative FROM y"""
 
 
-def distinct_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_areas(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Communities and provinces present, in code point order."""
-    return su.distinct_areas(enriched(spark, tables_dir))
+    return su.distinct_areas(enriched(spark, tables_dir, as_of))
 
 
 DISTINCT_AREAS_SQL = E + LEVELS_SQL + """
@@ -141,9 +141,9 @@ SELECT level, area, row_number() OVER (PARTITION BY level ORDER BY area) AS posi
 FROM (SELECT DISTINCT level, area FROM lan)"""
 
 
-def order_areas_by_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_areas_by_total(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Areas ranked by named count, largest first."""
-    return su.order_areas_by_total(enriched(spark, tables_dir))
+    return su.order_areas_by_total(enriched(spark, tables_dir, as_of))
 
 
 ORDER_AREAS_BY_TOTAL_SQL = E + LEVELS_SQL + f"""
@@ -152,9 +152,9 @@ SELECT level, area, n,
 FROM (SELECT level, area, {NAMED} AS n FROM lan GROUP BY level, area)"""
 
 
-def order_status_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_status_lifecycle(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Status counts with their lifecycle position."""
-    return su.order_status_lifecycle(enriched(spark, tables_dir))
+    return su.order_status_lifecycle(enriched(spark, tables_dir, as_of))
 
 
 ORDER_STATUS_LIFECYCLE_SQL = E + f"""
@@ -163,9 +163,9 @@ SELECT status, {NAMED} AS n,
 FROM e GROUP BY status"""
 
 
-def pivot_all_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pivot_all_communities(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Every community's province-by-status pivot with its own total row."""
-    return su.pivot_provinces_within(enriched(spark, tables_dir), "community")
+    return su.pivot_provinces_within(enriched(spark, tables_dir, as_of), "community")
 
 
 PIVOT_ALL_COMMUNITIES_SQL = E + f""",
@@ -180,9 +180,9 @@ SELECT community, 'All', CAST(sum(closed) AS BIGINT), CAST(sum(scheduled) AS BIG
 FROM pt GROUP BY community"""
 
 
-def cumulative_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cumulative_by_area(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Yearly named closures and running totals per community and province."""
-    return su.cumulative_by_area(enriched(spark, tables_dir))
+    return su.cumulative_by_area(enriched(spark, tables_dir, as_of))
 
 
 CUMULATIVE_BY_AREA_SQL = E + LEVELS_SQL + f""",
@@ -193,9 +193,9 @@ SELECT level, area, closure_year, n,
 FROM y"""
 
 
-def status_shares_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+def status_shares_by_area(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The headline indicators for every community and province."""
-    return su.status_shares_by_area(enriched(spark, tables_dir))
+    return su.status_shares_by_area(enriched(spark, tables_dir, as_of))
 
 
 STATUS_SHARES_BY_AREA_SQL = E + LEVELS_SQL + f""",

@@ -19,9 +19,9 @@ SERIES_FIRST = dt.date(2016, 1, 1)
 SERIES_LAST = dt.date(2026, 12, 1)
 
 
-def lead_time_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lead_time_stats(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Days from guarantee end to closure, per community."""
-    return tl.lead_time_stats(enriched(spark, tables_dir))
+    return tl.lead_time_stats(enriched(spark, tables_dir, as_of))
 
 
 LEAD_TIME_STATS_SQL = E + """
@@ -31,14 +31,14 @@ SELECT community, count(*) AS rows, avg(closure_date - warranty_end) AS avg_days
 FROM e WHERE warranty_end IS NOT NULL AND closure_date IS NOT NULL GROUP BY community"""
 
 
-def approx_lead_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_lead_time_quantiles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Estimated median and 90th percentile of lead days per community."""
-    return tl.approx_lead_time_quantiles(enriched(spark, tables_dir))
+    return tl.approx_lead_time_quantiles(enriched(spark, tables_dir, as_of))
 
 
-def upcoming_closures(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+def upcoming_closures(spark: SparkSession, tables_dir: str, days: int = 90, as_of=None) -> DataFrame:
     """Exchanges closing in the ``days`` after the as-of date."""
-    return tl.upcoming_closures(enriched(spark, tables_dir), None, days)
+    return tl.upcoming_closures(enriched(spark, tables_dir, as_of), as_of, days)
 
 
 UPCOMING_CLOSURES_SQL = E + f"""
@@ -51,7 +51,8 @@ def status_by_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status counts of every publication as of its own publication date."""
     t = Tables(spark, tables_dir)
     lines = pub.publication_lines(t.register_lines(), t.register_files())
-    return tl.status_by_publication(en.enrich_community(lines, t.province_map()))
+    return tl.status_by_publication(
+        en.enrich_community(lines, t.province_map()), pub.numbered_publications(t.register_files()))
 
 
 STATUS_BY_PUBLICATION_SQL = "WITH " + sp.CHECKED_LINES + "," + sp.PUBLICATIONS + f""",
@@ -65,11 +66,11 @@ ps AS (
                  ELSE '{model.SCHEDULED}' END AS status
   FROM pl
 )
-SELECT url, min(published_at) AS published_at, count(closure_date) AS notified,
+SELECT npubs.url, min(npubs.published_at) AS published_at, count(closure_date) AS notified,
        count(CASE WHEN status = '{model.CLOSED}' THEN exchange_name END) AS closed,
        count(CASE WHEN status = '{model.WARRANTY_ENDED}' THEN exchange_name END) AS warranty_ended,
        count(CASE WHEN status = '{model.SCHEDULED}' THEN exchange_name END) AS scheduled
-FROM ps GROUP BY url"""
+FROM npubs LEFT JOIN ps ON ps.url = npubs.url GROUP BY npubs.url"""
 
 
 def status_as_of_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,9 +96,9 @@ FROM x LEFT JOIN e ON e.community = x.community
 GROUP BY x.as_of, x.community"""
 
 
-def closures_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def closures_by_month(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Named closures per community and calendar month of the closure date."""
-    return tl.closures_by_month(enriched(spark, tables_dir), "community")
+    return tl.closures_by_month(enriched(spark, tables_dir, as_of), "community")
 
 
 CLOSURES_BY_MONTH_SQL = E + """

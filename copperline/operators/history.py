@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from copperline.operators.ingest import valid_lines
 from copperline.operators.publications import first_line_per_code, numbered_publications
+from copperline.session import read_or_empty
 
 ADDED = "ADDED"
 REMOVED = "REMOVED"
@@ -184,10 +185,7 @@ class _VersionedTable:
         self.root = root.rstrip("/")
 
     def _ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.root}/ledger")
-        except Exception:  # no ledger before the first merge
-            return self.spark.createDataFrame([], "url string, seq int, path string")
+        return read_or_empty(self.spark, f"{self.root}/ledger", "url string, seq int, path string")
 
     def _latest(self):
         return self._ledger().orderBy(F.desc("seq")).limit(1).collect()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from copperline import model
 from copperline.functions.codes import parse_code_sql
 from copperline.functions.dates import day_first_date_sql, is_blank_sql
-from copperline.session import ensure_dir
+from copperline.session import ensure_dir, read_or_empty
 
 TEXT_COLUMNS = ("exchange_name", "municipality", "province", "remarks")
 
@@ -121,10 +121,7 @@ class RegisterStore:
 
     def ledger(self) -> DataFrame:
         """``file_id, run`` of every committed file."""
-        try:
-            return self.spark.read.parquet(self.ledger_path).select("file_id", "run")
-        except Exception:  # the ledger does not exist before the first run
-            return self.spark.createDataFrame([], "file_id bigint, run string")
+        return read_or_empty(self.spark, self.ledger_path, "file_id bigint, run string")
 
     def ingested_files(self) -> DataFrame:
         return self.ledger().select("file_id").distinct()
@@ -159,10 +156,7 @@ class RegisterStore:
         return n_files
 
     def _committed(self, path: str, schema: str, columns) -> DataFrame:
-        try:
-            table = self.spark.read.parquet(path)
-        except Exception:  # nothing written yet
-            return self.spark.createDataFrame([], schema).select(*columns)
+        table = read_or_empty(self.spark, path, schema + ", run string")
         return table.join(self.ledger(), ["file_id", "run"], "left_semi").select(*columns)
 
     def register(self) -> DataFrame:
@@ -173,14 +167,11 @@ class RegisterStore:
         """The typed lines of one file, read from its own folder only, so no
         other file's folder is listed or opened."""
         runs = [r.run for r in self.ledger().where(F.col("file_id") == F.lit(file_id)).collect()]
-        if runs:
-            path = f"{self.typed_path}/run={runs[0]}/file_id={file_id}"
-            try:
-                return self.spark.read.option("basePath", self.typed_path).parquet(path) \
-                    .select(*model.REGISTER_COLUMNS)
-            except Exception:  # every line of the file was rejected
-                pass
-        return self.spark.createDataFrame([], self.TYPED_SCHEMA).select(*model.REGISTER_COLUMNS)
+        if not runs:
+            return self.spark.createDataFrame([], self.TYPED_SCHEMA).select(*model.REGISTER_COLUMNS)
+        # The folder is missing if every line of the file was rejected.
+        path = f"{self.typed_path}/run={runs[0]}/file_id={file_id}"
+        return read_or_empty(self.spark, path, self.TYPED_SCHEMA, self.typed_path).select(*model.REGISTER_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         return self._committed(self.quarantine_path, self.QUARANTINE_SCHEMA,

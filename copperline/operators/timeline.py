@@ -44,19 +44,18 @@ def upcoming_closures(enriched: DataFrame, as_of=None, days: int = 90) -> DataFr
         F.datediff("closure_date", d).cast("bigint").alias("days_left"))
 
 
-def status_by_publication(pub_enriched: DataFrame) -> DataFrame:
-    """Per publication, status counts as of its own publication date.
+def status_by_publication(pub_enriched: DataFrame, pubs: DataFrame) -> DataFrame:
+    """Per publication of ``pubs``, status counts as of its own publication
+    date; zeros if it has no usable lines.
 
     ``pub_enriched`` is publication lines joined to the dimension, with
     ``url`` and ``published_at``; status is computed against each row's own
     publication date."""
     with_status = pub_enriched.withColumn(
         "status", lifecycle_status(as_of_expr="to_date(published_at)"))
-    return with_status.groupBy("url").agg(
-        F.min("published_at").alias("published_at"),
-        F.count("closure_date").alias("notified"),
-        *status_count_columns(),
-    ).select("url", "published_at", "notified", "closed", "warranty_ended", "scheduled")
+    counts = with_status.groupBy("url").agg(F.count("closure_date").alias("notified"), *status_count_columns())
+    return pubs.select("url", "published_at").join(counts, "url", "left").select("url", "published_at", *[
+        F.coalesce(c, F.lit(0)).alias(c) for c in ("notified", "closed", "warranty_ended", "scheduled")])
 
 
 def month_ends(first: _dt.date, last: _dt.date) -> list[_dt.date]:

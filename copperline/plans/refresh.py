@@ -29,6 +29,7 @@ from copperline.operators import ingest
 from copperline.operators import publications as pub
 from copperline.operators import summaries as su
 from copperline.plans import reports as rp
+from copperline.session import read_or_empty
 from copperline.sources import csv_files as cf
 from copperline.sources import links as lk
 from copperline.sources.tables import SCHEMAS, Tables
@@ -46,60 +47,70 @@ class RefreshPipeline:
         self.fetch = fetch
         self.store = ingest.RegisterStore(spark, f"{self.root}/store")
 
-    def _read_or_empty(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception:  # nothing landed yet
-            return self.spark.createDataFrame([], schema)
+    def _loads(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.root}/landed/files", SCHEMAS["register_files"] + ", load string")
 
     def landed_files(self) -> DataFrame:
-        return self.tables.register_files().unionByName(
-            self._read_or_empty(f"{self.root}/landed/files", SCHEMAS["register_files"]))
+        return self.tables.register_files().unionByName(self._loads().drop("load"))
 
     def landed_lines(self) -> DataFrame:
+        """The archive's lines and those of loads that the file table lists;
+        a load that stopped before its file row is never read."""
+        loaded = read_or_empty(self.spark, f"{self.root}/landed/lines", SCHEMAS["register_lines"] + ", load string")
         return self.tables.register_lines().unionByName(
-            self._read_or_empty(f"{self.root}/landed/lines", SCHEMAS["register_lines"]))
+            loaded.join(self._loads().select("load"), "load", "left_semi").drop("load"))
 
     def load_needed(self) -> int:
         """Land every resolved register URL that no landed copy has yet.
-        Returns the number of files landed."""
-        files = self.landed_files()
-        refresh = lk.register_refresh(self.tables.source_pages(), files)
-        needed = refresh.where(F.col("needs_load")).select(
+        Returns the number of files landed. A link that can't be fetched is
+        noted once in ``pending_loads``."""
+        pages = self.tables.source_pages()
+        needed = lk.register_refresh(pages, self.landed_files()).where(F.col("needs_load")).select(
             F.col("resolved_url").alias("url")).distinct()
         # One row per watched page at most: a handful of URLs.
         urls = [r.url for r in needed.collect()]
+        if not urls:
+            return 0
+        announced = lk.resolve_pages(pages).where(F.col("resolved_url").isin(urls)).join(
+            pages.select("page_id", "fetched_at"), "page_id")
+        published = {r.resolved_url: r.first for r in announced.groupBy("resolved_url").agg(
+            F.min("fetched_at").alias("first")).collect()}
+        pending_path = f"{self.root}/pending_loads"
+        known = {r.url for r in read_or_empty(
+            self.spark, pending_path, "url string, noted_at timestamp").where(F.col("url").isin(urls)).collect()}
         landed = 0
         for url in urls:
             path = self.fetch(url) if self.fetch else None
-            if path is None:
+            if path is not None:
+                self._land(url, path, published[url])
+                landed += 1
+            elif url not in known:
                 self.spark.createDataFrame([(url,)], "url string").withColumn(
-                    "noted_at", F.current_timestamp()).write.mode("append").parquet(f"{self.root}/pending_loads")
-                continue
-            self._land(url, path)
-            landed += 1
+                    "noted_at", F.current_timestamp()).write.mode("append").parquet(pending_path)
         return landed
 
-    def _land(self, url: str, csv_path: str) -> None:
-        files = self.landed_files()
-        top = files.agg(F.max("file_id").alias("f")).first().f or 0
-        top_line = self.landed_lines().agg(F.max("line_id").alias("l")).first().l or 0
-        file_id = top + 1
-        text = cf.with_file_position(cf.read_csv_text(self.spark, csv_path, cf.LATIN1), "line_no")
+    def _land(self, url: str, csv_path: str, published_at) -> None:
+        """Write a fetched file's lines to a folder of their own, then the
+        file row that makes them count. Ids are negative, so they never meet
+        those that the archive gives out."""
+        file_id = (self._loads().agg(F.min("file_id")).first()[0] or 0) - 1
+        load = uuid.uuid4().hex
+        text = cf.with_file_position(cf.read_csv_text(self.spark, csv_path, cf.LATIN1, multiline=True), "line_no")
         h = model.REGISTER_CSV_HEADERS
         lines = text.select(
-            (F.lit(top_line) + F.col("line_no")).cast("bigint").alias("line_id"),
+            (F.lit(file_id * 2**32) - F.col("line_no")).cast("bigint").alias("line_id"),
             F.lit(file_id).cast("bigint").alias("file_id"),
             F.col("line_no").cast("bigint"),
             *[F.col(f"`{h[c]}`").alias(c) if h[c] in text.columns else F.lit(None).cast("string").alias(c)
               for c in ("miga_code", "exchange_name", "municipality", "province", "warranty_end",
                         "closure_date", "remarks")],
         )
-        lines.write.mode("append").parquet(f"{self.root}/landed/lines")
+        lines.write.parquet(f"{self.root}/landed/lines/load={load}")
         now = F.current_timestamp().cast("timestamp_ntz")
-        self.spark.createDataFrame([(file_id, url)], "file_id bigint, url string").select(
-            "file_id", "url", now.alias("published_at"), now.alias("fetched_at"), now.alias("landed_at"),
-        ).write.mode("append").parquet(f"{self.root}/landed/files")
+        self.spark.createDataFrame(
+            [(file_id, url, published_at, load)], "file_id bigint, url string, published_at timestamp_ntz, load string",
+        ).select("file_id", "url", "published_at", now.alias("fetched_at"), now.alias("landed_at"), "load").write.mode(
+            "append").parquet(f"{self.root}/landed/files")
 
     def current_enriched(self, as_of=None) -> DataFrame:
         """The enriched register from the typed store: the copy in force is

@@ -59,7 +59,8 @@ class RegisterStream:
     def register(self) -> DataFrame:
         """The typed register written so far (read through the sink's log,
         so files of unfinished batches are never seen)."""
-        return self.spark.read.parquet(f"{self.root}/register").select(*model.REGISTER_COLUMNS)
+        table = self.spark.read.parquet(f"{self.root}/register").select(*model.REGISTER_COLUMNS)
+        return table.withColumn("file_id", F.col("file_id").cast("bigint"))  # folder names are read as int
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/quarantine")
