@@ -30,7 +30,7 @@ from copperline.llm.word_ids import WordEncoder, runs
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACES = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
 # Entries a worker remembers of each kind; bounds its memory.
-PIECES_KEPT = 600_000
+PIECES_KEPT = 400_000
 PREFIXES_KEPT = 200_000
 PAIRS_KEPT = 1_000_000
 # Pieces up to this length share the last tokens of their common prefixes.
