@@ -30,9 +30,9 @@ from copperline.llm.word_ids import WordEncoder, runs
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACES = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
 # Entries a worker remembers of each kind; bounds its memory.
-PIECES_KEPT = 400_000
+PIECES_KEPT = 300_000
 PREFIXES_KEPT = 200_000
-PAIRS_KEPT = 1_000_000
+PAIRS_KEPT = 300_000
 # Pieces up to this length share the last tokens of their common prefixes.
 SHORT_PIECE = 40
 NEVER = 1 << 60
@@ -215,29 +215,40 @@ def word_encoder(ranks: str) -> WordEncoder:
     return WordEncoder(lambda words: map(encode, words), spaced=True)
 
 
+def encode_texts(texts: pa.Array, ranks: str) -> pa.Array:
+    """The ids of each text as a list; an empty list if null or empty."""
+    flat, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    texts = pc.fill_null(texts, "")
+    # The split pattern always cuts before a space that follows no other.
+    whole = pc.match_substring_regex(texts, SPACES).to_numpy(zero_copy_only=False)
+    for start, length in runs(texts):
+        for odd, group in itertools.groupby(range(start, start + length), whole.__getitem__):
+            group = list(group)
+            if odd:
+                ids = [prefix_encoder(ranks, SPLIT_PATTERN).encode(texts[i].as_py()) for i in group]
+                flat += [np.array(x, np.int32) for x in ids]
+                sizes.append(np.array([len(x) for x in ids]))
+            else:
+                ids, counts = word_encoder(ranks).encode(texts.slice(group[0], len(group)))
+                flat.append(ids)
+                sizes.append(counts)
+    edges = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(flat)))
+
+
+def decode_ids(lists: pa.Array, ranks: str) -> pa.Array:
+    """The bytes that each list of ids stands for; null if it is null."""
+    encoder = prefix_encoder(ranks, SPLIT_PATTERN)
+    return pa.array([encoder.decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.binary())
+
+
 def encode_column(text: str | Column, ranks: str) -> Column:
     """The ids of ``text`` as an array; an empty array if null or empty.
     ``ranks`` is the text of a ranks file. No text is taken for a special
     token."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        flat, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        texts = pc.fill_null(texts, "")
-        # The split pattern always cuts before a space that follows no other.
-        whole = pc.match_substring_regex(texts, SPACES).to_numpy(zero_copy_only=False)
-        for start, length in runs(texts):
-            for odd, group in itertools.groupby(range(start, start + length), whole.__getitem__):
-                group = list(group)
-                if odd:
-                    ids = [prefix_encoder(ranks, SPLIT_PATTERN).encode(texts[i].as_py()) for i in group]
-                    flat += [np.array(x, np.int32) for x in ids]
-                    sizes.append(np.array([len(x) for x in ids]))
-                else:
-                    ids, counts = word_encoder(ranks).encode(texts.slice(group[0], len(group)))
-                    flat.append(ids)
-                    sizes.append(counts)
-        edges = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-        return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(flat)))
+        return encode_texts(texts, ranks)
     return encode(text)
 
 
@@ -245,6 +256,15 @@ def decode_column(ids: str | Column, ranks: str) -> Column:
     """The bytes that an array of ids stands for; null if it is null."""
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        encoder = prefix_encoder(ranks, SPLIT_PATTERN)
-        return pa.array([encoder.decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.binary())
+        return decode_ids(lists, ranks)
     return decode(ids)
+
+
+def round_trip_column(text: str | Column, ranks: str) -> Column:
+    """A struct of the ``ids`` of ``text`` and the bytes ``decoded`` from
+    them, worked out together so that each text is encoded once."""
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, ranks)
+        return pa.StructArray.from_arrays([ids, decode_ids(ids, ranks)], ["ids", "decoded"])
+    return both(text)

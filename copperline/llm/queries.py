@@ -85,10 +85,8 @@ def document_byte_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Byte-level token ids of each document, and what they decode to, as
     digests."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    ids = table(spark, tables, "documents").select("doc_id", byte_bpe.encode_column("text", ranks).alias("ids"))
-    # Spark would encode once more to feed one Python function straight into another.
-    whole = F.coalesce("ids", F.array().cast("array<int>"))
-    both = ids.select("doc_id", "ids", byte_bpe.decode_column(whole, ranks).alias("decoded"))
+    both = table(spark, tables, "documents").select(
+        "doc_id", byte_bpe.round_trip_column("text", ranks).alias("found")).select("doc_id", "found.*")
     return both.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words whose ids a worker remembers; bounds its memory.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 300_000
 BYTES_AT_ONCE = 4 << 20
 
 

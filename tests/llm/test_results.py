@@ -196,7 +196,9 @@ def test_byte_tokens_equal_the_tiktoken_library(spark):
     rng = random.Random(8)
     rows = odd_docs(rng) + [(600 + i, "".join(rng.choices("aeth \n\t'sll0.1é日x", k=80))) for i in range(60)]
     docs = spark.createDataFrame(rows, DOCS).select("doc_id", "text", byte_bpe.encode_column("text", ranks).alias("ids"))
-    for r in docs.withColumn("back", byte_bpe.decode_column("ids", ranks)).collect():
+    both = docs.withColumn("both", byte_bpe.round_trip_column("text", ranks))
+    for r in both.withColumn("back", byte_bpe.decode_column("ids", ranks)).collect():
+        assert r.both.ids == r.ids and r.both.decoded == r.back
         assert r.ids == library.encode_ordinary(r.text or "")
         assert bytes(r.back) == (r.text or "").encode()
 
