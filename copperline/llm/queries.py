@@ -110,7 +110,7 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     of the labelled ones."""
     docs = table(spark, tables, "documents").select("doc_id", "text", held_out(5, 0).alias("held_out"))
     labels = table(spark, tables, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.train(docs.where("not held_out"), labels)
     found = docs.select("doc_id", "held_out", toxicity.toxicity_column(spark, model, "text").alias("score"))
     return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

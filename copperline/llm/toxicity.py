@@ -108,17 +108,22 @@ def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(map(float, w))
 
 
-def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Learn from ``text, toxic`` (1 or 0; other labels and null texts are
+def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
+    """Learn from ``doc_id, text`` and ``doc_id, toxic`` (1 or 0; other labels and null texts are
     skipped), using at most ``sample_docs`` documents of each class and of up
     to ``SAMPLE_CHARS`` characters, chosen by a hash of their text. Two thirds
     of them make the dictionaries, the others the threshold curve. Without
     documents of both classes every score is 0.5."""
-    usable = labelled.select("text", "toxic").where(F.length("text").between(1, SAMPLE_CHARS))
+    usable = docs.select("doc_id", "text", F.xxhash64("text").alias("h")).where(
+        F.length("text").between(1, SAMPLE_CHARS))
+    # Hashes settle the sample, so that only its own texts are moved.
+    marked = usable.select("doc_id", "h").join(labels.select("doc_id", "toxic"), "doc_id")
     texts = []
     for label in (0, 1):
-        picked = usable.where(F.col("toxic") == label).select("text", F.xxhash64("text").alias("h")).distinct()
-        texts.append([r["text"] for r in picked.orderBy("h", "text").limit(sample_docs).collect()])
+        picked = marked.where(F.col("toxic") == label).groupBy("h").agg(F.count(F.lit(1))).orderBy("h")
+        chosen = [r["h"] for r in picked.limit(sample_docs).collect()]
+        found = usable.where(F.col("h").isin(chosen)).groupBy("h").agg(F.min("text").alias("text"))
+        texts.append([r["text"] for r in sorted(found.collect())])
     if not all(texts):
         return ToxicityModel(b" " * 8, b" " * 8)
     made, held = [[t for i, t in enumerate(x) if i % 3] or x for x in texts], [x[::3] for x in texts]

@@ -264,11 +264,12 @@ def test_toxic_texts_are_recognised(spark):
                 text.insert(rng.randrange(len(text)), w)
         rows.append((" ".join(text), i % 2))
     docs = spark.createDataFrame([*rows[:300], (None, 1), ("", 0), ("x", None)], "text string, toxic int")
-    model = toxicity.train(docs)
+    docs = docs.withColumn("doc_id", F.monotonically_increasing_id())
+    model = toxicity.train(docs, docs)
     assert sum((model.score(t) >= 0.5) == label for t, label in rows[300:]) >= 95
     assert 0 <= model.score(None) == model.score("") < 0.5
     assert model.score(rows[0][0] * 300) < 0.5 <= model.score(rows[1][0] * 300)
-    assert toxicity.train(docs.limit(0)).score("x") == 0.5
+    assert toxicity.train(docs.limit(0), docs).score("x") == 0.5
 
 
 def test_archives_round_trip_and_can_be_searched(spark):
