@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from copperline.jobs import sql_parts as sp
 from copperline.operators import history as hi
 from copperline.operators import publications as pub
+from copperline.session import fresh_folder
 from copperline.sources.tables import Tables
 
 P = "WITH " + sp.PUBLICATION_LINES
@@ -14,13 +15,13 @@ P = "WITH " + sp.PUBLICATION_LINES
 
 def _listed(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return hi.listings(t.register_lines(), t.register_files())
+    return hi.listings(t.register_lines(), pub.numbered_publications(t.register_files()))
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes added, removed and rescheduled at each publication."""
-    t = Tables(spark, tables_dir)
-    return hi.snapshot_diff(_listed(spark, tables_dir), pub.numbered_publications(t.register_files()))
+    pubs = pub.numbered_publications(Tables(spark, tables_dir).register_files())
+    return hi.snapshot_diff(_listed(spark, tables_dir), pubs)
 
 
 SNAPSHOT_DIFF_SQL = P + """,
@@ -40,9 +41,14 @@ FROM j JOIN npubs n ON n.pub_seq = j.pub_seq
 WHERE n.pub_seq > 1 AND j.change IS NOT NULL"""
 
 
-def exchange_history_scd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dated versions of each code's closure schedule."""
-    return hi.schedule_history(_listed(spark, tables_dir))
+def exchange_history_scd(spark: SparkSession, tables_dir: str, history_root: str | None = None) -> DataFrame:
+    """Dated versions of each code's closure schedule, from the history table
+    under ``history_root`` (a new one by default) after merging the
+    publications it lacks."""
+    t = Tables(spark, tables_dir)
+    table = hi.HistoryTable(spark, history_root or fresh_folder(spark, "schedule-history"))
+    table.merge(t.register_lines(), t.register_files())
+    return table.history()
 
 
 HISTORY = P + """,
@@ -88,20 +94,12 @@ FROM a"""
 
 
 def current_state_upsert(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
-    """One current row per code, merging every publication in order.
-
-    The publications are merged one by one into a current-state table (a
-    keyed upsert with a ledger, so re-merging changes nothing); the returned
-    rows are the final state. Without ``state_root`` the merge-all result is
-    computed directly, which gives the same rows in one aggregation."""
-    listed = _listed(spark, tables_dir)
-    if state_root is None:
-        return hi.current_state(listed)
-    table = hi.CurrentStateTable(spark, state_root)
-    pubs = pub.numbered_publications(Tables(spark, tables_dir).register_files()) \
-        .orderBy("pub_seq").select("url").collect()
-    for row in pubs:
-        table.merge(row.url, listed.where(listed.url == row.url))
+    """One current row per code, from the current-state table under
+    ``state_root`` (a new one by default) after merging the publications it
+    lacks."""
+    t = Tables(spark, tables_dir)
+    table = hi.CurrentStateTable(spark, state_root or fresh_folder(spark, "current-state"))
+    table.merge(t.register_lines(), t.register_files())
     return table.state()
 
 

@@ -1,21 +1,19 @@
 """How the register changes from one publication to the next.
 
-Input is the output of :func:`publications.first_line_per_code` over
-:func:`publications.publication_lines`: one row per publication (``pub_seq``)
-and code, holding the code's first line of that publication. There is one
-such row per code and publication, so windows partitioned by code hold at
-most one row per publication.
+Input is the output of :func:`listings`: one row per publication and code,
+holding the code's first line of that publication, so windows partitioned by
+code hold at most one row per publication.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from copperline.operators.ingest import valid_lines
-from copperline.operators.publications import first_line_per_code, numbered_publications
+from copperline.operators.publications import first_copies, first_line_per_code, lines_of
 from copperline.session import read_or_empty
 
 ADDED = "ADDED"
@@ -25,15 +23,12 @@ RESCHEDULED = "RESCHEDULED"
 STATE_VALUES = ("exchange_name", "municipality", "province", "warranty_end", "closure_date")
 
 
-def listings(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Each code's first line in each publication: ``pub_seq, url,
-    published_at, is_latest, miga_code`` and the line's values."""
-    pubs = numbered_publications(files)
-    w = Window.orderBy("pub_seq")
-    pubs = pubs.withColumn("is_latest", F.lead("pub_seq").over(w).isNull())
-    raw = lines.join(pubs.select("file_id", "pub_seq"), "file_id")
-    firsts = first_line_per_code(valid_lines(raw, keep=("pub_seq",)), keys=("pub_seq",), values=STATE_VALUES)
-    return firsts.join(pubs.select("pub_seq", "url", "published_at", "is_latest"), "pub_seq")
+def listings(lines: DataFrame, pubs: DataFrame) -> DataFrame:
+    """Each code's first line in each publication of ``pubs`` (one row per
+    publication, with the ``file_id`` of its first copy): the columns of
+    ``pubs``, ``miga_code`` and the line's values."""
+    firsts = first_line_per_code(valid_lines(lines_of(lines, pubs)), keys=("file_id",), values=STATE_VALUES)
+    return firsts.join(pubs, "file_id")
 
 
 def snapshot_diff(listed: DataFrame, pubs: DataFrame) -> DataFrame:
@@ -68,53 +63,27 @@ def snapshot_diff(listed: DataFrame, pubs: DataFrame) -> DataFrame:
 def schedule_history(listed: DataFrame) -> DataFrame:
     """Versions of each code's (warranty_end, closure_date) pair: a new
     version starts whenever the pair differs from the previous listing of the
-    code (null equal to null); gaps in listing do not end a version."""
-    w = Window.partitionBy("miga_code").orderBy("pub_seq")
-    prev_w = F.lag("warranty_end").over(w)
-    prev_c = F.lag("closure_date").over(w)
-    first = F.lag("pub_seq").over(w).isNull()
-    starts = listed.select(
-        "miga_code", "pub_seq", "published_at", "warranty_end", "closure_date",
-        (first | ~prev_w.eqNullSafe(F.col("warranty_end")) | ~prev_c.eqNullSafe(F.col("closure_date")))
-        .alias("_new"),
-    ).where(F.col("_new"))
-    v = Window.partitionBy("miga_code").orderBy("pub_seq")
-    return starts.select(
-        "miga_code",
-        F.col("published_at").alias("valid_from"),
-        F.lead("published_at").over(v).alias("valid_to"),
-        "warranty_end", "closure_date",
-    )
-
-
-def merge_into_history(history: DataFrame, publication: DataFrame) -> DataFrame:
-    """Merge one publication (``miga_code, warranty_end, closure_date,
-    published_at``, one row per code, later than every merged one) into a
-    schedule history.
-
-    Each code's open version (``valid_to`` null) is compared with the
-    publication's pair, null equal to null: a differing pair closes it at
-    the publication date and opens a new version; a new code opens its
-    first version; codes not listed keep their open version, since gaps do
-    not end a version. A full outer join keyed by code on open versions;
-    closed versions pass through untouched."""
-    closed = history.where(F.col("valid_to").isNotNull())
-    open_ = history.where(F.col("valid_to").isNull())
-    pub = publication.select("miga_code", F.col("warranty_end").alias("_w"),
-                             F.col("closure_date").alias("_c"), F.col("published_at").alias("_at"))
-    both = open_.join(pub, "miga_code", "full_outer")
-    listed = F.col("_at").isNotNull()
-    had = F.col("valid_from").isNotNull()
-    changed = had & listed & (~F.col("warranty_end").eqNullSafe(F.col("_w"))
-                              | ~F.col("closure_date").eqNullSafe(F.col("_c")))
-    kept = both.where(had).select(
-        "miga_code", "valid_from",
-        F.when(changed, F.col("_at")).otherwise(F.col("valid_to")).alias("valid_to"),
-        "warranty_end", "closure_date")
-    opened = both.where(listed & (~had | changed)).select(
-        "miga_code", F.col("_at").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        F.col("_w").alias("warranty_end"), F.col("_c").alias("closure_date"))
-    return closed.unionByName(kept).unionByName(opened)
+    code (null equal to null); gaps in listing do not end a version.
+    ``listed_in`` holds the publications that list the version."""
+    w = Window.partitionBy("miga_code").orderBy("published_at", "url")
+    pair = F.struct("warranty_end", "closure_date")
+    marked = listed.select("miga_code", "published_at", "url", "warranty_end", "closure_date",
+                           (~F.lag(pair).over(w).eqNullSafe(pair)).cast("int").alias("_new"))
+    versions = marked.withColumn("_version", F.sum("_new").over(w)).groupBy("miga_code", "_version").agg(
+        F.min("published_at").alias("valid_from"),
+        F.first("warranty_end").alias("warranty_end"), F.first("closure_date").alias("closure_date"),
+        F.collect_list(F.struct("published_at", "url")).alias("listed_in"))
+    following = F.lead("valid_from").over(Window.partitionBy("miga_code").orderBy("_version"))
+    return versions.select("miga_code", "valid_from", following.alias("valid_to"),
+                           "warranty_end", "closure_date", "listed_in")
+
+
+def merge_into_history(history: DataFrame, listed: DataFrame) -> DataFrame:
+    """Merge the listings of new publications into a schedule history. They
+    may be older than merged ones: a late publication can split a version or
+    move its start, which the publications in ``listed_in`` settle."""
+    merged = history.select("miga_code", "warranty_end", "closure_date", F.inline("listed_in"))
+    return schedule_history(merged.unionByName(listed.select(merged.columns)))
 
 
 def reschedule_counts(history: DataFrame) -> DataFrame:
@@ -132,105 +101,89 @@ def reschedule_counts(history: DataFrame) -> DataFrame:
     )
 
 
-def current_state(listed: DataFrame) -> DataFrame:
-    """One row per code ever listed, with the values of the last publication
-    listing it, the first and last publication dates, and whether the latest
-    publication lists it. Equivalent to merging publications in order."""
-    agg = listed.groupBy("miga_code").agg(
-        F.max(F.struct("pub_seq", *STATE_VALUES)).alias("_last"),
-        F.min("published_at").alias("first_published_at"),
-        F.max("published_at").alias("last_published_at"),
-        F.bool_or("is_latest").alias("listed_now"),
-    )
-    return agg.select("miga_code", *[F.col(f"_last.{c}").alias(c) for c in STATE_VALUES],
-                      "first_published_at", "last_published_at", "listed_now")
-
-
-def merge_publication(state: DataFrame, publication: DataFrame) -> DataFrame:
-    """Upsert one publication (``miga_code``, the state values and
-    ``published_at``, one row per code) into a current-state table.
-
-    Codes in the publication take its values and ``last_published_at``; new
-    codes also get ``first_published_at``. ``listed_now`` becomes true
-    exactly for the publication's codes. A full outer join keyed by code."""
-    pub = publication.select("miga_code", *[F.col(c).alias(f"_p_{c}") for c in STATE_VALUES],
-                             F.col("published_at").alias("_p_at"))
-    both = state.join(pub, "miga_code", "full_outer")
-    listed = F.col("_p_at").isNotNull()
-    return both.select(
-        "miga_code",
-        *[F.when(listed, F.col(f"_p_{c}")).otherwise(F.col(c)).alias(c) for c in STATE_VALUES],
-        F.coalesce(F.col("first_published_at"), F.col("_p_at")).alias("first_published_at"),
-        F.when(listed, F.col("_p_at")).otherwise(F.col("last_published_at")).alias("last_published_at"),
-        listed.alias("listed_now"),
-    )
-
+def merge_into_state(state: DataFrame, listed: DataFrame) -> DataFrame:
+    """Upsert the listings of new publications into a table with one row per
+    code. The values are those of the last publication that lists the code,
+    so publications may come in any order."""
+    new = listed.select("miga_code", *STATE_VALUES, F.col("published_at").alias("first_published_at"),
+                        F.col("published_at").alias("last_published_at"), F.col("url").alias("last_url"))
+    last = ("last_published_at", "last_url", *STATE_VALUES)
+    merged = state.unionByName(new).groupBy("miga_code").agg(
+        F.min("first_published_at").alias("first_published_at"), F.max(F.struct(*last)).alias("_last"))
+    return merged.select("miga_code", "first_published_at", "_last.*")
 
-def empty_history(spark) -> DataFrame:
-    return spark.createDataFrame([], (
-        "miga_code bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, "
-        "warranty_end date, closure_date date"))
 
+class _MergedTable:
+    """A table kept as immutable versions under ``root``: a merge takes all
+    publications that are not in it yet, writes a new folder and then
+    appends them to a ledger with that folder's path. Readers take the latest
+    path, so a merge that stopped before its ledger entry leaves a folder
+    nobody reads; nothing is overwritten or deleted. Merging publications
+    already in the ledger changes nothing."""
 
-class _VersionedTable:
-    """A table kept as immutable versions under ``root``: every merge writes
-    a new uuid-named folder and then appends ``(url, seq, path)`` to a
-    ledger. Readers take the ledger's latest entry, so a merge that stopped
-    before its ledger entry leaves a folder nobody reads; nothing is
-    overwritten or deleted. Merging a publication already in the ledger
-    changes nothing."""
+    SCHEMA = ""
 
-    def __init__(self, spark, root: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def _ledger(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.root}/ledger", "url string, seq int, path string")
+        return read_or_empty(self.spark, f"{self.root}/ledger",
+                             "url string, published_at timestamp_ntz, seq int, path string")
 
     def _latest(self):
-        return self._ledger().orderBy(F.desc("seq")).limit(1).collect()
+        return self._ledger().agg(F.max(F.struct("seq", "path")).alias("v")).first().v
+
+    def _rows(self) -> DataFrame:
+        latest = self._latest()
+        return self.spark.read.parquet(latest.path) if latest else self.spark.createDataFrame([], self.SCHEMA)
 
-    def _merge(self, url: str, build) -> bool:
-        ledger = self._ledger()
-        if ledger.where(F.col("url") == F.lit(url)).limit(1).count() > 0:
+    def _merged(self, listed: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def merge(self, lines: DataFrame, files: DataFrame) -> bool:
+        """Merge the publications of ``files`` that are new; returns whether
+        there were any."""
+        new = first_copies(files).join(self._ledger().select("url"), "url", "left_anti")
+        if new.isEmpty():
             return False
         latest = self._latest()
-        seq = latest[0].seq + 1 if latest else 1
         path = f"{self.root}/versions/{uuid.uuid4().hex}"
-        build().write.parquet(path)
-        (self.spark.createDataFrame([(url, seq, path)], "url string, seq int, path string")
-         .write.mode("append").parquet(f"{self.root}/ledger"))
+        self._merged(listings(lines, new)).write.parquet(path)
+        # One file, so that the entries appear together.
+        entries = new.select("url", "published_at", F.lit(latest.seq + 1 if latest else 1).alias("seq"),
+                             F.lit(path).alias("path"))
+        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")
         return True
 
 
-class HistoryTable(_VersionedTable):
-    """The schedule history merged one publication at a time; see
-    :func:`merge_into_history`."""
+class HistoryTable(_MergedTable):
+    """The schedule history of every code; see :func:`merge_into_history`."""
 
-    def history(self) -> DataFrame:
-        latest = self._latest()
-        return self.spark.read.parquet(latest[0].path) if latest else empty_history(self.spark)
+    SCHEMA = ("miga_code bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, warranty_end date, "
+              "closure_date date, listed_in array<struct<published_at: timestamp_ntz, url: string>>")
 
-    def merge(self, url: str, publication: DataFrame) -> bool:
-        return self._merge(url, lambda: merge_into_history(self.history(), publication))
+    def _merged(self, listed: DataFrame) -> DataFrame:
+        return merge_into_history(self._rows(), listed)
 
+    def history(self) -> DataFrame:
+        return self._rows().drop("listed_in")
 
-def empty_state(spark) -> DataFrame:
-    return spark.createDataFrame([], (
-        "miga_code bigint, exchange_name string, municipality string, province string, "
-        "warranty_end date, closure_date date, first_published_at timestamp_ntz, "
-        "last_published_at timestamp_ntz, listed_now boolean"))
 
+class CurrentStateTable(_MergedTable):
+    """One current row per exchange code; see :func:`merge_into_state`."""
 
-class CurrentStateTable(_VersionedTable):
-    """A current-state table keyed by exchange code, upserted one
-    publication at a time; see :func:`merge_publication`."""
+    SCHEMA = ("miga_code bigint, exchange_name string, municipality string, province string, "
+              "warranty_end date, closure_date date, first_published_at timestamp_ntz, "
+              "last_published_at timestamp_ntz, last_url string")
 
-    def state(self) -> DataFrame:
-        latest = self._latest()
-        return self.spark.read.parquet(latest[0].path) if latest else empty_state(self.spark)
+    def _merged(self, listed: DataFrame) -> DataFrame:
+        return merge_into_state(self._rows(), listed)
 
-    def merge(self, url: str, publication: DataFrame) -> bool:
-        """Merge the publication ``url`` unless already merged; returns
-        whether anything was written."""
-        return self._merge(url, lambda: merge_publication(self.state(), publication))
+    def state(self) -> DataFrame:
+        """All codes; ``listed_now`` tells whether the latest publication
+        lists the code."""
+        newest = self._ledger().agg(F.max(F.struct("published_at", "url")).alias("v")).first().v
+        listed_now = F.coalesce(F.col("last_url") == F.lit(newest.url if newest else None), F.lit(False))
+        return self._rows().select("miga_code", *STATE_VALUES, "first_published_at", "last_published_at",
+                                   listed_now.alias("listed_now"))

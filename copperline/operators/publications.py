@@ -51,10 +51,11 @@ def current_copy(files: DataFrame) -> DataFrame:
     )
 
 
-def lines_of_files(lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Lines of the chosen files (``chosen`` has a ``file_id`` column and its
-    other columns are carried along). The chosen side is one row per file."""
-    return lines.join(chosen, "file_id")
+def lines_of(lines: DataFrame, copies: DataFrame) -> DataFrame:
+    """Lines of the given copies only. There is one copy per publication, a
+    few hundred in ten years, so their ids become a filter on the scan and
+    lines of other copies are neither parsed nor shuffled."""
+    return lines.where(F.col("file_id").isin([r.file_id for r in copies.select("file_id").collect()]))
 
 
 def current_file_id(files: DataFrame):
@@ -81,7 +82,7 @@ def publication_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Valid typed lines of every publication's first copy, with ``url``,
     ``published_at`` and ``pub_seq``."""
     pubs = numbered_publications(files).select("file_id", "url", "published_at", "pub_seq")
-    raw = lines_of_files(lines, pubs)
+    raw = lines_of(lines, pubs).join(pubs, "file_id")
     return valid_lines(raw, keep=("url", "published_at", "pub_seq"))
 
 

@@ -4,6 +4,7 @@ publications."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -63,7 +64,7 @@ def test_refresh_twice_gives_the_pivot_and_loads_nothing(spark, recent_dir):
     assert len(runs) == 2
     for run in runs:
         for export in ("national", "community", "province"):
-            assert os.path.isdir(f"{root}/runs/{run}/exports/{export}/listing")
+            assert os.path.isdir(f"{root}/runs/{run}/exports/{export}/listado_centrales")
 
 
 def test_refresh_lands_a_new_file_once(spark, recent_dir):
@@ -90,23 +91,33 @@ def test_refresh_lands_a_new_file_once(spark, recent_dir):
     assert {(r.miga_code, r.exchange_name, r.line_no) for r in lines} == {("2810001", "NORTE", 1)}
 
 
-def test_current_state_merged_publication_by_publication(spark, recent_dir):
-    root = tempfile.mkdtemp(prefix="state-")
-    merged = hj.current_state_upsert(spark, recent_dir, root)
-    cols = hi.current_state(hj._listed(spark, recent_dir)).columns
-    assert_same_rows(merged.select(*cols), hj.CURRENT_STATE_UPSERT_SQL, recent_dir)
-    # Merging every publication again changes nothing.
-    again = hj.current_state_upsert(spark, recent_dir, root)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
-
-
-def test_history_merged_publication_by_publication(spark, recent_dir):
-    listed = hj._listed(spark, recent_dir).cache()
-    table = hi.HistoryTable(spark, tempfile.mkdtemp(prefix="history-"))
-    urls = [r.url for r in listed.select("url", "pub_seq").distinct().orderBy("pub_seq").collect()]
-    for url in urls:
-        assert table.merge(url, listed.where(F.col("url") == url))
-    assert not table.merge(urls[-1], listed.where(F.col("url") == urls[-1]))
-    assert_same_rows(table.history().select("miga_code", "valid_from", "valid_to", "warranty_end", "closure_date"),
-                     hj.EXCHANGE_HISTORY_SCD_SQL, recent_dir)
-    listed.unpersist()
+def _merge_one_by_one(table, folder, order):
+    """Merge the publications on their own, in the given order of dates."""
+    t = Tables(table.spark, folder)
+    files = t.register_files()
+    urls = [r.url for r in files.groupBy("url").agg(F.min("published_at").alias("at")).orderBy("at").collect()]
+    for i in order:
+        assert table.merge(t.register_lines(), files.where(F.col("url") == urls[i]))
+    # Merging everything again changes nothing.
+    assert not table.merge(t.register_lines(), files)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 0, 2, 1)])
+def test_publications_merge_in_any_order(spark, recent_dir, order):
+    state = hi.CurrentStateTable(spark, tempfile.mkdtemp(prefix="state-"))
+    _merge_one_by_one(state, recent_dir, order)
+    assert_same_rows(state.state(), hj.CURRENT_STATE_UPSERT_SQL, recent_dir)
+    history = hi.HistoryTable(spark, tempfile.mkdtemp(prefix="history-"))
+    _merge_one_by_one(history, recent_dir, order)
+    assert_same_rows(history.history(), hj.EXCHANGE_HISTORY_SCD_SQL, recent_dir)
+
+
+def test_late_publication_splits_a_version(spark):
+    """Made-up listings of one exchange: A, A, then a late B between them."""
+    def listed(*rows):
+        return spark.createDataFrame(
+            [(1, dt.datetime(2020, m, 1), f"/{m}.csv", None, dt.date(2030, c, 1)) for m, c in rows],
+            "miga_code bigint, published_at timestamp_ntz, url string, warranty_end date, closure_date date")
+    history = hi.merge_into_history(hi.schedule_history(listed((1, 1), (3, 1))), listed((2, 2)))
+    assert sorted((r.valid_from.month, r.valid_to and r.valid_to.month, r.closure_date.month)
+                  for r in history.collect()) == [(1, 2, 1), (2, 3, 2), (3, None, 1)]
