@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from copperline import model
 from copperline.jobs import sql_parts as sp
+from copperline.operators import enrich as en
 from copperline.operators import history as hi
 from copperline.operators import publications as pub
 from copperline.session import fresh_folder
@@ -116,3 +118,59 @@ spans AS (
 SELECT l.miga_code, l.exchange_name, l.municipality, l.province, l.warranty_end, l.closure_date,
        s.first_published_at, s.last_published_at, s.listed_now
 FROM lastrow l JOIN spans s USING (miga_code)"""
+
+
+LISTED_IN_COMMUNITIES = P + f""",
+listed AS (
+  SELECT f.*, pm.community FROM firsts f
+  JOIN province_map pm ON pm.province_code = {sp.duck_floor_div('f.miga_code')}
+)"""
+
+
+def _listed_in_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return en.enrich_community(_listed(spark, tables_dir), Tables(spark, tables_dir).province_map())
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exchanges whose status changed from one publication to the next."""
+    return hi.status_transitions(_listed_in_communities(spark, tables_dir))
+
+
+STATUS_AT_PUBLICATION = (
+    f"CASE WHEN closure_date <= CAST(published_at AS DATE) THEN '{model.CLOSED}' "
+    f"WHEN warranty_end <= CAST(published_at AS DATE) THEN '{model.WARRANTY_ENDED}' ELSE '{model.SCHEDULED}' END")
+
+STATUS_TRANSITIONS_SQL = LISTED_IN_COMMUNITIES + f""",
+s AS (SELECT *, {STATUS_AT_PUBLICATION} AS status FROM listed)
+SELECT b.url, b.published_at, b.miga_code, a.status AS old_status, b.status AS new_status
+FROM s a JOIN s b ON a.miga_code = b.miga_code AND b.pub_seq = a.pub_seq + 1
+WHERE a.status <> b.status"""
+
+
+def closure_date_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long announced closure dates stand before they are moved."""
+    return hi.closure_date_survival(_listed_in_communities(spark, tables_dir))
+
+
+CLOSURE_DATE_SURVIVAL_SQL = LISTED_IN_COMMUNITIES + """,
+starts AS (
+  SELECT miga_code, min(pub_seq) AS seq, arg_min(closure_date, pub_seq) AS date, arg_min(published_at, pub_seq) AS at
+  FROM listed WHERE closure_date IS NOT NULL GROUP BY miga_code
+),
+moves AS (
+  SELECT l.miga_code, arg_min(l.published_at, l.pub_seq) AS at FROM listed l JOIN starts s USING (miga_code)
+  WHERE l.pub_seq > s.seq AND l.closure_date <> s.date GROUP BY l.miga_code
+),
+ages AS (
+  SELECT l.community, l.miga_code, bool_or(m.at IS NOT NULL) AS moved,
+         date_diff('day', CAST(min(s.at) AS DATE), CAST(coalesce(min(m.at), max(l.published_at)) AS DATE)) AS age
+  FROM listed l JOIN starts s USING (miga_code) LEFT JOIN moves m USING (miga_code) GROUP BY 1, 2
+),
+points AS (
+  SELECT a.community, a.age, (SELECT count(*) FROM ages b WHERE b.community = a.community AND b.age >= a.age) AS at_risk,
+         count(*) AS moved
+  FROM ages a WHERE a.moved GROUP BY 1, 2
+)
+SELECT community, age AS age_days, at_risk, moved,
+       product(1 - moved / at_risk) OVER (PARTITION BY community ORDER BY age) AS standing
+FROM points"""

@@ -9,6 +9,9 @@ from copperline import model
 from copperline.jobs import sql_parts as sp
 from copperline.jobs.register import enriched
 from copperline.operators import search
+from copperline.operators.enrich import enrich_community
+from copperline.operators.history import listings
+from copperline.operators.publications import first_copies
 from copperline.sources.tables import Tables
 
 # Distinct non-empty requests with their validity.
@@ -99,6 +102,40 @@ SELECT request_id, outcome, miga_code_text, status, exchange_name, municipality,
 FROM ans"""
 
 
+def lookup_as_asked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search answered from the register in force when it was made."""
+    t = Tables(spark, tables_dir)
+    validated = search.validate_requests(t.code_requests(), keep=("requested_at",))
+    pubs = first_copies(t.register_files())
+    listed = enrich_community(listings(t.register_lines(), pubs), t.province_map())
+    return search.lookup_as_asked(validated, pubs, listed)
+
+
+LOOKUP_AS_ASKED_SQL = "WITH " + VALIDATED + "," + sp.PUBLICATION_LINES + f""",
+asked AS (
+  SELECT v.request_id, any_value(v.requested_at) AS requested_at, any_value(v.validity) AS validity,
+         any_value(v.miga_code) AS code, max(n.pub_seq) AS pub_seq
+  FROM v LEFT JOIN npubs n ON n.published_at <= v.requested_at AND v.validity = '{model.VALID}'
+  GROUP BY v.request_id
+),
+known AS (
+  SELECT f.* FROM firsts f JOIN province_map pm ON pm.province_code = {sp.duck_floor_div('f.miga_code')}
+)
+SELECT a.request_id, n.url,
+       CASE WHEN a.validity <> '{model.VALID}' THEN a.validity
+            WHEN k.miga_code IS NULL THEN '{model.NOT_FOUND}' ELSE '{model.FOUND}' END AS outcome,
+       CAST(k.miga_code AS VARCHAR) AS miga_code_text,
+       CASE WHEN k.miga_code IS NULL THEN NULL
+            WHEN k.closure_date <= CAST(a.requested_at AS DATE) THEN '{model.CLOSED}'
+            WHEN k.warranty_end <= CAST(a.requested_at AS DATE) THEN '{model.WARRANTY_ENDED}'
+            ELSE '{model.SCHEDULED}' END AS status,
+       k.exchange_name, k.municipality, k.province,
+       strftime(k.warranty_end, '%d/%m/%Y') AS warranty_end_text,
+       strftime(k.closure_date, '%d/%m/%Y') AS closure_date_text
+FROM asked a LEFT JOIN npubs n ON n.pub_seq = a.pub_seq
+LEFT JOIN known k ON k.pub_seq = a.pub_seq AND k.miga_code = a.code"""
+
+
 def lookup_outcome_daily(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Distinct requests per day and outcome."""
     return search.outcome_daily(*_requests_and_cards(spark, tables_dir, as_of))

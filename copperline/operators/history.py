@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from copperline.functions.status import lifecycle_status
 from copperline.operators.ingest import valid_lines
 from copperline.operators.publications import first_copies, first_line_per_code, lines_of
 from copperline.session import read_or_empty
@@ -101,6 +102,40 @@ def reschedule_counts(history: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(listed: DataFrame) -> DataFrame:
+    """Codes whose status differs between a publication and the one just
+    before it, each as of its own date. Codes that only one of the two lists
+    are left out."""
+    w = Window.partitionBy("miga_code").orderBy("pub_seq")
+    status = lifecycle_status(as_of_expr="CAST(published_at AS DATE)")
+    steps = listed.withColumn("new_status", status).select(
+        "url", "published_at", "miga_code", F.lag("new_status").over(w).alias("old_status"), "new_status",
+        (F.lag("pub_seq").over(w) == F.col("pub_seq") - 1).alias("_next"))
+    return steps.where(F.col("_next") & (F.col("old_status") != F.col("new_status"))).drop("_next")
+
+
+def closure_date_survival(listed: DataFrame) -> DataFrame:
+    """Per community, the share of announced closure dates that still stand
+    after so many days (Kaplan-Meier estimate). A code counts from its first
+    closure date until another one is published, or until it was last listed."""
+    dated = F.when(F.col("closure_date").isNotNull(), F.struct("pub_seq", "published_at", "closure_date"))
+    codes = listed.select("community", "miga_code", "published_at", dated.alias("_dated")).withColumn(
+        "_start", F.min("_dated").over(Window.partitionBy("miga_code"))).where(F.col("_start").isNotNull())
+    another = F.col("_dated.closure_date") != F.col("_start.closure_date")
+    ages = codes.groupBy("community", "miga_code").agg(
+        F.min("_start.published_at").alias("_from"), F.max("published_at").alias("_last"),
+        F.min(F.when(another, F.col("_dated"))).alias("_moved"))
+    age = F.datediff(F.coalesce("_moved.published_at", "_last"), "_from").cast("bigint")
+    counts = ages.groupBy("community", age.alias("age_days")).agg(
+        F.count(F.lit(1)).alias("_codes"), F.count("_moved").alias("moved"))
+    by_age = Window.partitionBy("community").orderBy("age_days")
+    at_risk = F.sum("_codes").over(by_age.rowsBetween(0, Window.unboundedFollowing))
+    standing = F.product(1 - F.col("moved") / F.col("at_risk")).over(
+        by_age.rowsBetween(Window.unboundedPreceding, 0))
+    return counts.withColumn("at_risk", at_risk).where(F.col("moved") > 0).select(
+        "community", "age_days", "at_risk", "moved", standing.alias("standing"))
+
+
 def merge_into_state(state: DataFrame, listed: DataFrame) -> DataFrame:
     """Upsert the listings of new publications into a table with one row per
     code. The values are those of the last publication that lists the code,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from copperline import model
 from copperline.functions.codes import code_validity
 from copperline.functions.dates import day_first_text
+from copperline.functions.status import lifecycle_status
 from copperline.operators.joins import lookup_join
 
 CARD_FIELDS = ("miga_code_text", "status", "exchange_name", "municipality", "province",
@@ -84,6 +85,30 @@ def lookup(validated: DataFrame, cards: DataFrame) -> DataFrame:
     return joined.select("request_id", outcome_of(F.col("validity"), F.col("_card")).alias("outcome"), *CARD_FIELDS)
 
 
+def lookup_as_asked(validated: DataFrame, pubs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Answers as the searchers got them: from the register in force at
+    ``requested_at`` and with the status on that day. ``pubs`` has one row per
+    publication, ``listed`` one per publication (``file_id``) and code."""
+    published = pubs.agg(F.collect_list(F.struct("published_at", "url", "file_id"))).scalar()
+    in_force = F.array_max(F.filter("_published", lambda p: p["published_at"] <= F.col("requested_at")))
+    valid = F.col("validity") == F.lit(model.VALID)
+    asked = validated.withColumn("_published", published).withColumn("_register", F.when(valid, in_force)).select(
+        "request_id", "requested_at", "validity", F.col("_register.url").alias("url"),
+        F.concat_ws(":", "_register.file_id", "miga_code").alias("_text"), F.col("_register.file_id").alias("_file"))
+    asked = asked.withColumn("_key", F.when(F.col("_file").isNotNull(), F.col("_text"))).drop("_text", "_file")
+    lines = listed.select(F.concat_ws(":", "file_id", "miga_code").alias("_key"), "miga_code", "exchange_name",
+                          "municipality", "province", "warranty_end", "closure_date")
+    found = lookup_join(asked, lines, "_key")
+    known = F.col("miga_code").isNotNull()
+    status = F.when(known, lifecycle_status(as_of_expr="CAST(requested_at AS DATE)"))
+    return found.select(
+        "request_id", "url", outcome_of(F.col("validity"), known).alias("outcome"),
+        F.col("miga_code").cast("string").alias("miga_code_text"), status.alias("status"),
+        "exchange_name", "municipality", "province",
+        day_first_text("warranty_end").alias("warranty_end_text"),
+        day_first_text("closure_date").alias("closure_date_text"))
+
+
 def outcome_daily(validated: DataFrame, cards: DataFrame) -> DataFrame:
     """Requests per calendar day of ``requested_at`` and outcome. Requests are
     counted by day and code first, so the join sees each pair once."""

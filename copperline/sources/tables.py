@@ -24,6 +24,7 @@ SCHEMAS = {
         "page_id bigint, url string, fetched_at timestamp_ntz, landed_at timestamp_ntz, "
         "http_status int, html string"
     ),
+    "load_attempts": "attempt_id bigint, url string, attempted_at timestamp_ntz, http_status int",
     "code_requests": "request_id bigint, requested_at timestamp_ntz, code_text string",
 }
 
@@ -57,6 +58,10 @@ class Tables:
         """One row per fetch of a page that may link to the register."""
         return self.read("source_pages")
 
+    def load_attempts(self) -> DataFrame:
+        """One row per attempt to download a register link."""
+        return self.read("load_attempts")
+
     def code_requests(self) -> DataFrame:
         """One row per code typed into the search box."""
         return self.read("code_requests")

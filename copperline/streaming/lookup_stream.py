@@ -22,16 +22,23 @@ from copperline.sources.tables import SCHEMAS
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def answer(requests: DataFrame, cards: DataFrame) -> DataFrame:
+# Tasks that one code's requests are spread over, if the cards are too large to
+# broadcast; each card is copied as often.
+SPREAD = 16
+
+
+def answer(requests: DataFrame, cards: DataFrame, spread: int = SPREAD) -> DataFrame:
     """Outcome and card fields of distinct non-empty requests (batch or
     stream). ``cards`` is the static record-card table keyed by code."""
     typed = requests.where(F.col("code_text").isNotNull() & (F.col("code_text") != F.lit("")))
     distinct = typed.dropDuplicates(["request_id"])
     code, validity = code_validity("code_text")
     validated = distinct.select("request_id", "requested_at", code.alias("miga_code"), validity.alias("validity"))
-    keyed = validated.withColumn("_key", F.when(F.col("validity") == F.lit(model.VALID), F.col("miga_code")))
-    card_side = cards.select(F.col("miga_code").alias("_key"), *CARD_FIELDS, F.lit(True).alias("_found"))
-    joined = keyed.join(card_side, "_key", "left")
+    keyed = validated.withColumn("_key", F.when(F.col("validity") == F.lit(model.VALID), F.col("miga_code"))).withColumn(
+        "_part", F.pmod(F.xxhash64("request_id"), F.lit(spread)).cast("int"))
+    card_side = cards.select(F.col("miga_code").alias("_key"), *CARD_FIELDS, F.lit(True).alias("_found"),
+                             F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_part"))
+    joined = keyed.join(card_side, ["_key", "_part"], "left")
     outcome = (F.when(F.col("validity") != F.lit(model.VALID), F.col("validity"))
                .when(F.col("_found"), F.lit(model.FOUND)).otherwise(F.lit(model.NOT_FOUND)))
     return joined.select("request_id", outcome.alias("outcome"), *CARD_FIELDS)

@@ -20,6 +20,7 @@ from copperline import model
 from copperline.operators import enrich as en
 from copperline.operators import search
 from copperline.operators import summaries as su
+from copperline.plans import reports as rp
 from copperline.sources import csv_files as cf
 
 AS_OF = dt.date(2021, 10, 1)
@@ -183,3 +184,17 @@ def test_no_task_of_a_lookup_join_gets_most_rows(spark):
     assert sorted((r.id, r.v) for r in joined) == [
         (i, -2 if i % 4 < 2 else i * 2 if i % 4 == 2 and i < 4000 else None) for i in range(8000)]
     assert max(collections.Counter(r.task for r in joined).values()) < 2000
+
+
+def test_report_export_keeps_line_breaks_and_reports_refused_rows(spark, enriched):
+    """One name gets a line break and one a letter that Latin-1 lacks."""
+    name = (F.when(F.col("miga_code") == 2810001, "NORTE\nALTO").when(F.col("miga_code") == 2810002, "SUR Ł")
+            .otherwise(F.col("exchange_name")))
+    folder = tempfile.mkdtemp(prefix="export-") + "/report"
+    rp.export_report(enriched.withColumn("exchange_name", name), folder, "community", (model.PROVINCE,))
+    written = cf.read_csv_text(spark, f"{folder}/listado_centrales", cf.LATIN1, multiline=True)
+    assert written.count() == enriched.count() - 1
+    assert written.where(F.col("CENTRAL") == "NORTE\nALTO").count() == 1
+    refused = spark.read.parquet(f"{folder}/refused").collect()
+    assert [r.export for r in refused] == ["listado_centrales"] and "SUR Ł" in refused[0].row
+    assert {"res_PROVINCIA", "res", "num_acum"} <= set(os.listdir(folder))

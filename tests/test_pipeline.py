@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, tables_dir
 from copperline.jobs import history as hj
+from copperline.jobs import links as lj
 from copperline.jobs import pipeline as pj
 from copperline.jobs import register as rj
 from copperline.operators import history as hi
@@ -81,6 +82,9 @@ def test_refresh_lands_a_new_file_once(spark, recent_dir):
         calls.append(url)
         return path
 
+    before = lj.register_refresh(spark, recent_dir, root, fetch)
+    assert before.where("needs_load").count() >= 1
+    assert lj.register_refresh(spark, recent_dir, root, fetch).where("needs_load").count() == 0
     pj.refresh_and_report(spark, recent_dir, root, fetch)
     landed = spark.read.parquet(f"{root}/landed/files").count()
     assert landed >= 1
