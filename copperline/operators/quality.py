@@ -95,9 +95,11 @@ def silent_updates(lines: DataFrame, files: DataFrame) -> DataFrame:
     Content is the multiset of raw line tuples. A small roles table routes
     each line in one scan: a later copy's lines count +1 for that copy, and
     the first copy's lines count +1 on the first-copy side of every later
-    copy of its URL. One aggregation by (copy, tuple), whose grouping treats
-    null equal to null, gives both multiplicities; ``added`` and ``dropped``
-    sum their positive differences."""
+    copy of its URL. One aggregation by (copy, tuple) gives both
+    multiplicities; ``added`` and ``dropped`` sum their positive differences.
+    A SHA-256 digest stands for each tuple, so that long remarks are not
+    shuffled; the JSON text behind it leaves out nulls, which keeps them apart
+    from empty texts and equal to each other."""
     firsts = files.groupBy("url").agg(
         F.min(F.struct("landed_at", "file_id")).getField("file_id").alias("first_file_id"))
     later = files.join(firsts, "url").where(F.col("file_id") != F.col("first_file_id")) \
@@ -106,8 +108,9 @@ def silent_updates(lines: DataFrame, files: DataFrame) -> DataFrame:
                          F.lit(1).alias("_c"), F.lit(0).alias("_f")).unionByName(
         later.select(F.col("first_file_id").alias("_source"), F.col("file_id").alias("_copy"),
                      F.lit(0).alias("_c"), F.lit(1).alias("_f")))
-    routed = lines.select(F.col("file_id").alias("_source"), *CONTENT).join(roles, "_source")
-    per_tuple = routed.groupBy("_copy", *CONTENT).agg(F.sum("_c").alias("_nc"), F.sum("_f").alias("_nf"))
+    digest = F.sha2(F.to_json(F.struct(*CONTENT)), 256).alias("_content")
+    routed = lines.select(F.col("file_id").alias("_source"), digest).join(roles, "_source")
+    per_tuple = routed.groupBy("_copy", "_content").agg(F.sum("_c").alias("_nc"), F.sum("_f").alias("_nf"))
     diff = per_tuple.groupBy(F.col("_copy").alias("file_id")).agg(
         F.sum(F.greatest(F.col("_nc") - F.col("_nf"), F.lit(0))).cast("bigint").alias("added"),
         F.sum(F.greatest(F.col("_nf") - F.col("_nc"), F.lit(0))).cast("bigint").alias("dropped"),
