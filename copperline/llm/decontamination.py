@@ -3,8 +3,9 @@
 Texts are turned into templates: numbers, names and units become typed
 placeholders. A document has an item if it holds at least ``least`` of the
 item's windows of five template words, found by a hash join. What stands at
-the placeholders is then checked: each value of the item must always have
-been replaced by the same value, and different values by different ones.
+the placeholders is then checked: in windows that make up that share, each
+value of the item must always have been replaced by the same value, and
+different values by different ones.
 """
 
 from __future__ import annotations
@@ -70,16 +71,18 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE
     likely = shared_table(
         shared.join(sizes, ["item_id", "version"]).withColumn("share", F.col("found") / F.col("windows"))
         .where(F.col("share") >= least), "likely")
-    return consistent(docs, items, likely).groupBy("doc_id", "text_hash", "item_id").agg(
+    return consistent(docs, items, likely, least).groupBy("doc_id", "text_hash", "item_id").agg(
         F.max("share").alias("share"))
 
 
-def consistent(docs: DataFrame, items: DataFrame, likely: DataFrame) -> DataFrame:
-    """The rows of ``likely`` where one value stands for another throughout.
+def consistent(docs: DataFrame, items: DataFrame, likely: DataFrame, least: float) -> DataFrame:
+    """The rows of ``likely`` where one value stands for another throughout
+    ``least`` of the item's windows.
 
     Windows of the document and of the item are matched again with their
-    places. Within a run of matches at one distance, the words at the
-    placeholders are compared."""
+    places. Matches at one distance are a piece of the item, in which the
+    words at the placeholders must agree. Inserted, deleted or moved words
+    break a copy into several pieces; those that agree count together."""
     wanted = likely.select(F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash")).distinct()
     texts = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
         wanted, (F.col("doc_id").eqNullSafe(F.col("wanted_id"))) & (F.col("text_hash") == F.col("wanted_hash")),
@@ -101,11 +104,29 @@ def consistent(docs: DataFrame, items: DataFrame, likely: DataFrame) -> DataFram
     met = doc_windows.join(item_windows, "hash").join(
         pairs, F.col("doc_id").eqNullSafe(F.col("l_doc")) & (F.col("text_hash") == F.col("l_hash"))
         & (F.col("item_id") == F.col("l_item")) & (F.col("version") == F.col("l_version")))
-    slots = F.filter(
-        F.arrays_zip("kinds", "item_words", "doc_words"), lambda w: w["kinds"].isin(NUMBER, NAME, UNIT))
-    group = ("doc_id", "text_hash", "item_id", "version", "share", "windows", (F.col("doc_at") - F.col("item_at")).alias("distance"))
-    placed = met.groupBy(*group).agg(
-        F.countDistinct("hash").alias("run"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
-    distinct = lambda side: F.size(F.array_distinct(F.transform("slots", lambda w: w[side])))
-    sure = (distinct("item_words") == F.size("slots")) & (distinct("doc_words") == F.size("slots"))
-    return placed.where(sure & (F.col("run") * 2 >= F.col("windows")))
+    slots = F.transform(
+        F.filter(F.arrays_zip("kinds", "item_words", "doc_words"), lambda w: w["kinds"].isin(NUMBER, NAME, UNIT)),
+        lambda w: F.struct(w["item_words"].alias("item_word"), w["doc_words"].alias("doc_word")))
+    group = ("doc_id", "text_hash", "item_id", "version", "share", "windows")
+    pieces = met.groupBy(*group, (F.col("doc_at") - F.col("item_at")).alias("distance")).agg(
+        F.sort_array(F.collect_set("hash")).alias("found"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set(slots)))).alias("slots"))
+    pieces = pieces.where(agree(F.col("slots"))).groupBy(*group).agg(F.sort_array(
+        F.collect_set(F.struct(F.size("found").alias("n"), "found", "slots")), asc=False).alias("pieces"))
+    enough = lambda n: n >= F.col("windows") * least
+    return pieces.where(enough(F.col("pieces")[0]["n"]) | F.exists(
+        "pieces", lambda first: enough(F.size(F.aggregate("pieces", first, joined)["found"]))))
+
+
+def agree(slots: Column) -> Column:
+    """Whether each value of the item stands for one value of the document,
+    and the other way round."""
+    distinct = lambda side: F.size(F.array_distinct(F.transform(slots, lambda w: w[side])))
+    return (distinct("item_word") == F.size(slots)) & (distinct("doc_word") == F.size(slots))
+
+
+def joined(done: Column, piece: Column) -> Column:
+    """``done`` with the windows and values of ``piece`` if they agree."""
+    found, slots = F.array_union(done["found"], piece["found"]), F.array_union(done["slots"], piece["slots"])
+    both = F.struct(F.size(found).alias("n"), found.alias("found"), slots.alias("slots"))
+    return F.when(agree(slots), both).otherwise(done)

@@ -127,6 +127,26 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert decontamination.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_with_words_inserted_and_deleted(spark):
+    rng = random.Random(12)
+    number = iter(range(2, 100))
+    item = [w if i % 9 else str(next(number)) for i, w in enumerate(words(rng, 90))]
+    changed = [str(int(w) + 50) if w.isdigit() else w for w in item]
+    half = lambda one, other: " ".join(one[:45] + ["inserted"] + other[45:])
+    repeated = item[:80] + item[:10]
+    texts = {
+        1: half(item, item), 2: half(changed, changed),
+        3: " ".join(changed[:30] + ["one"] + changed[30:60] + ["two", "three"] + changed[60:]),
+        4: " ".join(changed[:40] + changed[41:]), 5: " ".join(item[:30] + item[31:60] + item[62:]),
+        6: " ".join(changed[45:] + words(rng, 200) + changed[:45]),
+        7: half(changed, changed) + " " + " ".join(item[:60]),  # a longer piece with other values
+        8: " ".join(repeated[:45] + ["inserted"] + changed[45:80] + changed[:10])}  # values became two
+    docs = spark.createDataFrame([*texts.items()], DOCS)
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(repeated))], "item_id bigint, text string")
+    found = {(r.item_id, r.doc_id) for r in decontamination.find_items(docs, items).collect()}
+    assert {(1, i) for i in range(1, 8)} <= found and (2, 8) not in found
+
+
 def test_token_files_hold_the_tokenizers_ids(spark):
     definition = tokenizer_file("word_bpe_49k.json")
     rows = odd_docs(random.Random(6)) + [(500, "It's <|endoftext|> ΣΣ é  x")]
