@@ -4,8 +4,8 @@ Texts are turned into templates: numbers, names and units become typed
 placeholders. A document has an item if it holds at least ``least`` of the
 item's windows of five template words, found by a hash join. What stands at
 the placeholders is then checked: in windows that make up that share, each
-value of the item must always have been replaced by the same value, and
-different values by different ones.
+value of the item must always have been replaced by the same value. Two values
+may have been replaced by one, as when new numbers happen to be equal.
 """
 
 from __future__ import annotations
@@ -119,10 +119,8 @@ def consistent(docs: DataFrame, items: DataFrame, likely: DataFrame, least: floa
 
 
 def agree(slots: Column) -> Column:
-    """Whether each value of the item stands for one value of the document,
-    and the other way round."""
-    distinct = lambda side: F.size(F.array_distinct(F.transform(slots, lambda w: w[side])))
-    return (distinct("item_word") == F.size(slots)) & (distinct("doc_word") == F.size(slots))
+    """Whether each value of the item stands for one value of the document."""
+    return F.size(F.array_distinct(F.transform(slots, lambda w: w["item_word"]))) == F.size(slots)
 
 
 def joined(done: Column, piece: Column) -> Column:

@@ -119,11 +119,12 @@ def test_benchmark_items_are_found_with_other_values(spark):
     texts = {
         1: f"{filler}. {ITEM} {filler}", 2: f"{filler}. {other} {filler}",
         3: f"{filler}. {ITEM.replace('3 apples', '9 apples')}",  # one value became two
-        4: filler, 5: "When Anna buys 3 red apples", 6: None, 7: "", 8: ITEM}
+        4: filler, 5: "When Anna buys 3 red apples", 6: None, 7: "", 8: ITEM,
+        9: re.sub("8|5", "6", other)}  # different numbers became equal
     docs = spark.createDataFrame([*texts.items(), (8, ITEM), (None, ITEM)], DOCS)
     items = spark.createDataFrame([(1, ITEM), (2, "too short"), (3, None), (None, ITEM)], "item_id bigint, text string")
     found = decontamination.find_items(docs, items).collect()
-    assert sorted((r.doc_id or 0, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 1), (8, 1)]
+    assert sorted((r.doc_id or 0, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 1), (8, 1), (9, 1)]
     assert decontamination.find_items(docs, items.limit(0)).count() == 0
 
 
