@@ -3,7 +3,9 @@
 Each pass gives every vector a key of concatenated random hashes (on which
 side of random planes it lies) and sorts by it. Similar vectors agree in the
 first bits and so stand close together; each is compared with its neighbours
-in a window. The pairs found in all passes are joined into groups. Within a
+in a window. How many passes that takes depends on how many vectors there are
+and how dense they lie, and is measured on made-up partners of some of them.
+The pairs found in all passes are joined into groups. Within a
 group, the links of every vector are then counted exactly, block by block, so
 a group of any size needs bounded memory and no pair is written out.
 """
@@ -20,13 +22,20 @@ from pyspark.sql import functions as F
 
 from copperline.llm.graph import connected_components, local_components, shared_table
 
-PASSES = 12
-WINDOW = 32
+RECALL = 0.999
+WINDOW = 256
 KEY_BITS = 62
 SEED = 7
+# Vectors drawn to measure the density, partners made up and passes tried.
+SAMPLE, PARTNERS, TRIALS = 20_000, 500, 100
 # Members of a group that are compared with one another at once.
 BLOCK_ROWS = 2048
 
+ROW = ("turn", "vec_id", "size", "key", "unit")
+LINK_OR_ROW = pa.schema([
+    ("a", pa.int64()), ("b", pa.int64()), ("turn", pa.int32()), ("vec_id", pa.int64()), ("size", pa.int32()),
+    ("key", pa.int64()), ("unit", pa.list_(pa.float64()))])
+
 
 def _matrix(lists: pa.Array) -> np.ndarray:
     """Lists of equal length as the rows of a matrix."""
@@ -52,6 +61,36 @@ def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(unit, pa.list_(pa.float64()))], ["vec_id", "size", "unit"])
 
 
+def _sort_keys(x: np.ndarray, turn: int) -> np.ndarray:
+    planes = np.random.default_rng([SEED, turn]).standard_normal((x.shape[1], KEY_BITS))
+    return ((x @ planes > 0) << np.arange(KEY_BITS)[::-1]).sum(1)
+
+
+def passes_needed(x: np.ndarray, rows: int, least: float, recall: float, window: int) -> int:
+    """How many passes find ``recall`` of the pairs with a similarity of just
+    ``least``, among ``rows`` vectors of which ``x`` are a random sample.
+
+    Some of the sample get a partner at that similarity. The share of trial
+    passes that bring the two into one window tells each pair's chances."""
+    one = x[:PARTNERS]
+    away = np.random.default_rng(SEED).standard_normal(one.shape)
+    away -= (away * one).sum(1, keepdims=True) * one
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
+    other = least * one + np.sqrt(max(0.0, 1 - least * least)) * away
+    met = np.zeros(len(one))
+    for turn in range(TRIALS):
+        keys = _sort_keys(x, turn)
+        ordered = np.sort(keys)
+        low, high = np.sort([keys[:len(one)], _sort_keys(other, turn)], axis=0)
+        between = np.searchsorted(ordered, high, "right") - np.searchsorted(ordered, low, "left")
+        met += between * (rows / len(x)) <= window
+    missed = 1 - (met + 0.5) / (TRIALS + 1)
+    passes = 1
+    while (missed ** passes).mean() > 1 - recall:
+        passes += 1
+    return passes
+
+
 def _keys(passes: int):
     """The sort key of each vector in each pass."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,29 +100,42 @@ def _keys(passes: int):
                 rows = batch.filter(pa.array(sizes == size))
                 x = _matrix(rows.column(2))
                 for turn in range(passes):
-                    planes = np.random.default_rng([SEED, turn]).standard_normal((int(size), KEY_BITS))
-                    key = ((x @ planes > 0) << np.arange(KEY_BITS)[::-1]).sum(1)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(x), turn, np.int32)), *rows.columns[:2], pa.array(key), rows.column(2)],
+                        [pa.array(np.full(len(x), turn, np.int32)), *rows.columns[:2], pa.array(_sort_keys(x, turn)),
+                         rows.column(2)],
                         ["turn", "vec_id", "size", "key", "unit"])
     return keys
 
 
 def _neighbours(window: int, least: float):
-    """Links that connect what the similar pairs within the window connect."""
-    def link(ids: np.ndarray, x: np.ndarray) -> Iterator[pa.RecordBatch]:
-        pairs = []
-        for step in range(1, min(window, len(x) - 1) + 1):
-            near = np.nonzero(np.einsum("ij,ij->i", x[step:], x[:-step]) >= least)[0]
-            pairs.append((near + step, near))
-        if pairs:
-            root = local_components(*(np.concatenate(p) for p in zip(*pairs)), len(x))
-            moved = ids != ids[root]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
+    """Links that connect what the similar pairs within the window connect,
+    and the rows within a window of the partition's ends."""
+    def link(ids: np.ndarray, x: np.ndarray) -> pa.RecordBatch:
+        a, b = [], []
+        for start in range(0, len(x), window):
+            block = x[start:start + 2 * window]
+            root = local_components(*np.nonzero(block[:window] @ block.T >= least), len(block))
+            a.append(start + np.arange(len(block)))
+            b.append(start + root)
+        root = local_components(np.concatenate(a), np.concatenate(b), len(x))
+        moved = ids != ids[root]
+        return output(a=pa.array(ids[moved]), b=pa.array(ids[root[moved]]))
+
+    def output(**columns: pa.Array) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays(
+            [columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in LINK_OR_ROW], schema=LINK_OR_ROW)
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, x, of = np.empty(0, np.int64), np.empty((0, 0)), None
+        seen, last = 0, None
         for batch in batches:
+            first = min(max(0, window - seen), len(batch))
+            yield output(**dict(zip(ROW, batch.slice(0, first).columns)))
+            seen += len(batch)
+            rest = pa.Table.from_batches([batch.slice(first)])
+            last = rest if last is None else pa.concat_tables([last, rest])
+            last = last.slice(max(0, len(last) - window)).combine_chunks()
             groups = batch.column(0).to_numpy().astype(np.int64) << 32 | batch.column(2).to_numpy()
             edges = [0, *(np.nonzero(np.diff(groups))[0] + 1), len(groups)] if len(groups) else []
             for start, stop in itertools.pairwise(edges):
@@ -92,8 +144,10 @@ def _neighbours(window: int, least: float):
                     ids, x, of = np.empty(0, np.int64), np.empty((0, new.shape[1])), groups[start]
                 ids = np.concatenate([ids, batch.column(1).slice(start, stop - start).to_numpy()])
                 x = np.concatenate([x, new])
-                yield from link(ids, x)
+                yield link(ids, x)
                 ids, x = ids[-window:], x[-window:]
+        for rows in last.to_batches() if last is not None else []:
+            yield output(**dict(zip(ROW, rows.columns)))
     return links
 
 
@@ -112,7 +166,7 @@ def _block_counts(least: float):
     return count
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = PASSES, window: int = WINDOW,
+def near_vectors(vectors: DataFrame, least: float = 0.95, recall: float = RECALL, window: int = WINDOW,
                  block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Group ``vec_id, embedding`` by cosine similarity of at least ``least``
     (in double precision).
@@ -120,8 +174,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = PASSES,
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors it
     is linked with directly), ``component_id`` (smallest ``vec_id`` reachable
     over links) and ``kept`` (whether that is its own). A pair is missed if no
-    pass brings it, or a chain of links, into one window; more passes or a
-    wider window find more. All links within a group found are counted.
+    pass brings it, or a chain of links, into one window; there are as many
+    passes as it takes to find ``recall`` of the pairs that are just similar
+    enough. All links within a group found are counted.
 
     Vectors that are null, empty, all zero or have null or non-finite parts
     link with nothing, nor do vectors of different lengths with each other. A
@@ -129,10 +184,20 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, passes: int = PASSES,
     ``vec_id`` links with nothing and has a null ``component_id``."""
     distinct = vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     units = shared_table(distinct.mapInArrow(_usable, "vec_id bigint, size int, unit array<double>"), "units")
-    keyed = units.mapInArrow(_keys(passes), "turn int, vec_id bigint, size int, key bigint, unit array<double>")
+    counts = {r["size"]: r["count"] for r in units.groupBy("size").count().collect()}
+    sample = units.select("size", "unit").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()
+    drawn = sample.column("size").to_numpy()
+    passes = max((passes_needed(
+        _matrix(sample.filter(pa.array(drawn == size)).column("unit").combine_chunks()), counts[size], least, recall, window)
+        for size in np.unique(drawn).tolist()), default=1)
+    row = "turn int, vec_id bigint, size int, key bigint, unit array<double>"
+    keyed = units.mapInArrow(_keys(passes), row)
     order = ("turn", "size", "key", "vec_id")
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    links = ordered.mapInArrow(_neighbours(window, least), "a bigint, b bigint")
+    neighbours = lambda ordered: ordered.mapInArrow(_neighbours(window, least), f"a bigint, b bigint, {row}")
+    found = shared_table(neighbours(keyed.repartitionByRange(*order).sortWithinPartitions(*order)), "neighbours")
+    # The rows at the ends of partitions, put together, have the pairs across.
+    ends = found.where("turn is not null").select(*ROW).repartition("turn", "size").sortWithinPartitions(*order)
+    links = found.union(neighbours(ends)).where("a is not null").select("a", "b")
     groups = connected_components(links.distinct())
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))

@@ -110,6 +110,22 @@ def test_vector_links_equal_brute_force(spark):
         assert np.mean([found[i].component_id == group[i] for i in range(len(x))]) >= 0.9
 
 
+@pytest.mark.parametrize("rows, dense", [(2000, False), (20000, False), (20000, True)])
+def test_planted_pairs_of_vectors_are_found_at_any_size_and_density(spark, rows, dense):
+    rng = np.random.default_rng(13)
+    x = rng.standard_normal((rows, 32))
+    if dense:
+        x[::3] = 1.2 * x[0] + 0.8 * x[::3]
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    away = rng.standard_normal((600, 32))
+    away -= (away * x[:600]).sum(1)[:, None] * x[:600]
+    partners = 0.955 * x[:600] + math.sqrt(1 - 0.955 ** 2) * away / np.linalg.norm(away, axis=1)[:, None]
+    vectors = spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(np.concatenate([x, partners]))], "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embeddings.near_vectors(vectors, window=4).where(f"vec_id >= {rows}").collect()}
+    assert np.mean([n > 0 for n in found.values()]) >= 0.99
+
+
 ITEM = "When Anna buys 3 red apples and Tom buys 12 green pears for 5 euros, how much does Anna pay for 3 apples?"
 
 
