@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copperline.llm.graph import shared_table
+from copperline.operators.joins import lookup_join
 
 # Possessive quantifiers and lookbehinds find the same matches as the plain
 # forms, in time proportional to the text and without deep recursion.
@@ -38,10 +39,8 @@ ROUNDS = 3
 CONFIDENT = 0.5
 # A value nothing is known about counts this much against a pattern.
 DOUBT = 0.02
+# A pattern needs this many trusted values, whatever the size of the corpus.
 FEWEST_VALUES = 3
-# A pattern must hold this share of all values, so there are at most
-# 1 / LEAST_SHARE of each kind, whatever the size of the corpus.
-LEAST_SHARE = 0.001
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -138,25 +137,27 @@ def learn_patterns(docs: DataFrame, rounds: int = ROUNDS) -> LearnedPatterns:
         "value", "cue", shape(F.col("value")).alias("shape"),
         (F.col("cue").rlike(SEED_NAMES) | F.col("value").rlike("^[0-9]+$") & is_card(F.col("value"))).alias("seed")),
         "values")
-    fewest = max(FEWEST_VALUES, LEAST_SHARE * values.count())
-    known: dict[str, dict[str, float]] = {"cue": {}, "shape": {}}
+    scores: dict[str, DataFrame] = {}
     for _ in range(rounds):
-        trust = [F.col("seed").cast("double")]
-        for side, scores in known.items():
-            if scores:
-                table = F.create_map(*[F.lit(x) for pair in scores.items() for x in pair])
-                trust.append(F.coalesce(F.try_element_at(table, F.col(side)), F.lit(0.0)))
-        trusted = values.withColumn("trust", F.greatest(*trust) if len(trust) > 1 else trust[0])
-        sure = F.when(F.col("trust") >= CONFIDENT, F.col("trust")).otherwise(0.0)
-        for side in known:
-            scores = trusted.where(F.col(side) != "").groupBy(side).agg(
-                F.count(F.lit(1)).alias("n"), F.sum(sure).alias("yes"),
-                F.sum(F.when(F.col("trust") < CONFIDENT, DOUBT).otherwise(0.0)).alias("no"))
-            rows = scores.where((F.col("n") >= fewest) & (F.col("yes") >= FEWEST_VALUES)).select(
-                side, (F.col("yes") / (F.col("yes") + F.col("no"))).alias("score")).collect()
-            known[side] = {r[side]: r["score"] for r in rows}
-    best = {side: tuple(sorted(k for k, v in scores.items() if v >= CONFIDENT)) for side, scores in known.items()}
-    return LearnedPatterns(best["cue"], best["shape"])
+        trusted, trust = values, F.col("seed").cast("double")
+        for side, table in scores.items():
+            trusted = lookup_join(trusted, table, side)
+            trust = F.greatest(trust, F.coalesce(f"{side}_score", F.lit(0.0)))
+        trusted = trusted.select("cue", "shape", trust.alias("trust"))
+        scores = {side: shared_table(pattern_scores(trusted, side), f"{side}_scores") for side in ("cue", "shape")}
+    best = {side: tuple(sorted(r[side] for r in table.where(F.col(f"{side}_score") >= CONFIDENT).collect()))
+            for side, table in scores.items()}
+    return LearnedPatterns(best.get("cue", ()), best.get("shape", ()))
+
+
+def pattern_scores(trusted: DataFrame, side: str) -> DataFrame:
+    """The confidence in each cue or shape that has enough trusted values."""
+    sure = F.col("trust") >= CONFIDENT
+    sums = trusted.where(F.col(side) != "").groupBy(side).agg(
+        F.sum(F.when(sure, F.col("trust")).otherwise(0.0)).alias("yes"),
+        F.sum(F.when(sure, 0.0).otherwise(DOUBT)).alias("no"))
+    return sums.where(F.col("yes") >= FEWEST_VALUES).select(
+        side, (F.col("yes") / (F.col("yes") + F.col("no"))).alias(f"{side}_score"))
 
 
 def find_spans(docs: DataFrame, learned: LearnedPatterns) -> DataFrame:

@@ -290,6 +290,16 @@ def test_personal_data_equals_plain_patterns_and_more_is_learned(spark):
     assert pii.learn_patterns(docs.limit(0)) == pii.LearnedPatterns()
 
 
+def test_patterns_are_learned_however_many_other_values_there_are(spark):
+    # Made-up secrets among made-up build numbers.
+    rng = random.Random(14)
+    value = lambda n: "x1" + "".join(rng.choices("0123456789uvwxyz", k=n))
+    rows = [(i, " ".join(f"build {value(12)}" for _ in range(100))) for i in range(60)]
+    rows += [(100 + n, f"the token = {value(n)} is set") for n in (7, 9, 15, 18)]
+    learned = pii.learn_patterns(spark.createDataFrame(rows, DOCS))
+    assert "token = " in learned.cues and "build " not in learned.cues
+
+
 def test_toxic_texts_are_recognised(spark):
     rng = random.Random(11)
     bad = "wretchling grumblefool nastwit".split()  # made-up insults
