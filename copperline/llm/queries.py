@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copperline.llm import (
-    byte_bpe, decontamination, embeddings, language, pii, ppm, simhash, token_files, toxicity, warc,
+    byte_bpe, decontamination, embeddings, language, packing, pii, ppm, ranked_search, simhash, token_files, toxicity,
+    warc,
 )
+from copperline.llm.graph import shared_table
 from copperline.session import fresh_folder
 
 END_OF_DOCUMENT = 1
+SEQUENCE_TOKENS = 2048
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -125,3 +128,17 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     place = ["file", "offset", "length"]
     found = records.join(warc.read_index(spark, f"{path}/index").select(*place), place)
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_for_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, tables, "documents"), table(spark, tables, "benchmark"), best=50)
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Pieces of the documents and their places in sequences of 2048 tokens,
+    with a checksum of each piece's ids."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    pieces = shared_table(
+        packing.token_pieces(table(spark, tables, "documents"), ranks, 0, SEQUENCE_TOKENS), "pieces")
+    return packing.pack(packing.with_checksum(pieces), SEQUENCE_TOKENS)
