@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from copperline import model
@@ -9,6 +11,7 @@ from copperline.jobs import sql_parts as sp
 from copperline.operators import enrich as en
 from copperline.operators import history as hi
 from copperline.operators import publications as pub
+from copperline.operators import spells
 from copperline.session import fresh_folder
 from copperline.sources.tables import Tables
 
@@ -174,3 +177,33 @@ points AS (
 SELECT community, age AS age_days, at_risk, moved,
        product(1 - moved / at_risk) OVER (PARTITION BY community ORDER BY age) AS standing
 FROM points"""
+
+
+def status_spells(spark: SparkSession, tables_dir: str, until: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """The periods during which the dashboard showed each exchange with one
+    status, up to ``until``."""
+    t = Tables(spark, tables_dir)
+    listed = hi.listings(t.register_lines(), spells.days_in_force(t.register_files(), until))
+    return spells.status_spells(en.enrich_community(listed, t.province_map()))
+
+
+# One row for each day and code, of which those with one status in a row are joined.
+STATUS_SPELLS_SQL = LISTED_IN_COMMUNITIES + f""",
+days AS (
+  SELECT CAST(unnest(generate_series((SELECT min(CAST(published_at AS DATE)) FROM npubs), DATE '2026-12-31',
+                                     INTERVAL 1 DAY)) AS DATE) AS day
+),
+shown AS (
+  SELECT d.day, max(n.pub_seq) AS pub_seq FROM days d JOIN npubs n ON CAST(n.published_at AS DATE) <= d.day GROUP BY 1
+),
+s AS (
+  SELECT l.miga_code, d.day,
+         CASE WHEN l.closure_date <= d.day THEN '{model.CLOSED}'
+              WHEN l.warranty_end <= d.day THEN '{model.WARRANTY_ENDED}' ELSE '{model.SCHEDULED}' END AS status
+  FROM shown d JOIN listed l USING (pub_seq)
+),
+runs AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY miga_code, status ORDER BY day) AS INTEGER) AS run FROM s
+)
+SELECT miga_code, min(day) AS first_day, max(day) AS last_day, status, count(*) AS days
+FROM runs GROUP BY miga_code, status, run"""

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from copperline import model
 from copperline.jobs import sql_parts as sp
 from copperline.jobs.register import enriched
-from copperline.operators import search
+from copperline.operators import search, spells, usage
 from copperline.operators.enrich import enrich_community
 from copperline.operators.history import listings
-from copperline.operators.publications import first_copies
+from copperline.operators.publications import first_copies, numbered_publications
+from copperline.session import fresh_folder
 from copperline.sources.tables import Tables
 
 # Distinct non-empty requests with their validity.
@@ -167,3 +168,60 @@ def approx_distinct_requested_codes(spark: SparkSession, tables_dir: str) -> Dat
 EXACT_DISTINCT_REQUESTED_CODES_SQL = "WITH " + VALIDATED + f"""
 SELECT CAST(date_trunc('month', requested_at) AS DATE) AS month, count(DISTINCT miga_code) AS approx_codes
 FROM v WHERE validity = '{model.VALID}' GROUP BY 1"""
+
+
+def searched_codes_by_range(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Estimated number of different valid codes searched in every range of
+    months. The months' summaries are written to ``folder`` (a new one by
+    default), and the ranges read nothing else."""
+    validated = search.validate_requests(Tables(spark, tables_dir).code_requests(), keep=("requested_at",))
+    path = f"{folder or fresh_folder(spark, 'searched-codes')}/months"
+    usage.month_summaries(validated).write.parquet(path)
+    return usage.codes_by_range(spark.read.schema("month date, codes binary").parquet(path))
+
+
+# Exact counts; the job's estimates must lie close to them.
+EXACT_SEARCHED_CODES_BY_RANGE_SQL = "WITH " + VALIDATED + f""",
+c AS (
+  SELECT DISTINCT CAST(date_trunc('month', requested_at) AS DATE) AS month, miga_code FROM v
+  WHERE validity = '{model.VALID}'
+),
+m AS (
+  SELECT CAST(unnest(generate_series((SELECT min(month) FROM c), (SELECT max(month) FROM c), INTERVAL 1 MONTH))
+              AS DATE) AS month
+)
+SELECT a.month AS from_month, b.month AS to_month, count(DISTINCT c.miga_code) AS approx_codes
+FROM m a JOIN m b ON a.month <= b.month LEFT JOIN c ON c.month BETWEEN a.month AND b.month GROUP BY 1, 2"""
+
+
+def listing_alerts(spark: SparkSession, tables_dir: str, alerts_root: str | None = None) -> DataFrame:
+    """Searchers to be told that a code they missed is listed now. Adds those
+    not told yet to the alert table under ``alerts_root`` (a new one by
+    default) and returns the table."""
+    t = Tables(spark, tables_dir)
+    pubs = numbered_publications(t.register_files())
+    listed = enrich_community(listings(t.register_lines(), pubs), t.province_map())
+    validated = search.validate_requests(t.code_requests(), keep=("requested_at",))
+    table = spells.AlertTable(spark, alerts_root or fresh_folder(spark, "listing-alerts"))
+    table.add(spells.listing_alerts(validated, spells.listing_runs(listed, pubs)))
+    return table.alerts()
+
+
+LISTING_ALERTS_SQL = "WITH " + VALIDATED + "," + sp.PUBLICATION_LINES + f""",
+known AS (
+  SELECT f.* FROM firsts f JOIN province_map pm ON pm.province_code = {sp.duck_floor_div('f.miga_code')}
+),
+asked AS (
+  SELECT v.request_id, v.requested_at, v.miga_code, coalesce(max(n.pub_seq), 0) AS pub_seq
+  FROM v LEFT JOIN npubs n ON n.published_at <= v.requested_at
+  WHERE v.validity = '{model.VALID}' GROUP BY 1, 2, 3
+),
+later AS (
+  SELECT a.request_id, a.miga_code, a.requested_at, k.url, k.published_at, k.closure_date,
+         row_number() OVER (PARTITION BY a.request_id ORDER BY k.published_at, k.url) AS place
+  FROM asked a JOIN known k ON k.miga_code = a.miga_code AND k.published_at > a.requested_at
+  WHERE NOT EXISTS (SELECT 1 FROM known b WHERE b.miga_code = a.miga_code AND b.pub_seq = a.pub_seq)
+)
+SELECT request_id, miga_code, requested_at, url, published_at, closure_date,
+       date_diff('day', CAST(requested_at AS DATE), CAST(published_at AS DATE)) AS wait_days
+FROM later WHERE place = 1"""

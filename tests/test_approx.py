@@ -22,6 +22,13 @@ def test_distinct_requested_codes_per_month(spark):
     _within(got, dict(exact), 0.05)
 
 
+def test_searched_codes_of_every_range_of_months(spark):
+    folder = tables_dir("sf0.01")
+    _, exact = duck_rows(qj.EXACT_SEARCHED_CODES_BY_RANGE_SQL, folder)
+    got = {(r.from_month, r.to_month): r.approx_codes for r in qj.searched_codes_by_range(spark, folder).collect()}
+    _within(got, {(a, b): n for a, b, n in exact}, 0.05)
+
+
 def test_distinct_codes_per_province(spark):
     folder = tables_dir("sf0.01")
     _, exact = duck_rows(kj.EXACT_DISTINCT_CODES_BY_PROVINCE_SQL, folder)
