@@ -1,16 +1,15 @@
 """Toxic text by compression distance.
 
-Two zstandard dictionaries stand for ordinary and for toxic language. A window
-of text that the toxic dictionary compresses better than the ordinary one is
-close to toxic language. The toxic dictionary holds all that the ordinary one
-has, plus what is typical of toxic documents alone, so other windows come out
-equal. The bytes saved per document are turned into a probability by a
+One zstandard dictionary is trained on ordinary and one on toxic text. Short
+windows of a text are compressed with the ordinary dictionary alone and with
+the toxic one in front of it: both know ordinary language equally well, so only
+toxic language gets shorter. How much is saved becomes a probability by a
 threshold curve, fitted on labelled documents that no dictionary was made of.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -20,17 +19,23 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Labelled documents of each class that are learned from, and their length.
+from copperline.llm.graph import shared_table
+
+# Labelled documents of each class that are learned from, and pieces of them
+# that the dictionaries are trained on.
 SAMPLE_DOCS = 3000
-SAMPLE_CHARS = 20_000
-WINDOW = 400
-OVERLAP = 40
-ORDINARY_BYTES = 16 << 10
-TOXIC_BYTES = 2 << 10
+SAMPLE_PIECES = 60_000
+PIECE = 200
+WINDOW = 100
+OVERLAP = 20
+# The ordinary dictionary must know what is common in toxic texts, too. The
+# toxic one is made of short phrases and has room for what is typical of them.
+ORDINARY_BYTES = 256 << 10
+TOXIC_BYTES = 4 << 10
 LEVEL = 9
+CLEAR_SAVING = 3
 FIT_STEPS = 400
-FEWEST_CONTEXTS = 4
-CONTEXT_RATIO = 8
+FEATURES = 5
 
 
 def windows(text: str | None) -> list[bytes]:
@@ -54,47 +59,30 @@ class ToxicityModel:
 
     ordinary: bytes
     toxic: bytes
-    weights: tuple[float, ...] = (0.0,) * 4
+    weights: tuple[float, ...] = (0.0,) * FEATURES
 
     def features(self, text: str | None) -> tuple[float, ...]:
-        """Bytes saved by the toxic dictionary: in all, per window, and most
-        in one window."""
-        plain, toxic = compressor(self.ordinary).compress, compressor(self.toxic).compress
+        """Bytes saved by the toxic dictionary: in all, per window and most in
+        one window, and the share of windows with a clear saving."""
+        plain, toxic = compressor(self.ordinary).compress, compressor(self.toxic + self.ordinary).compress
         saved = [len(plain(w)) - len(toxic(w)) for w in windows(text)]
-        gains = [s for s in saved if s > 0]
-        return 1.0, float(np.log1p(sum(gains))), sum(gains) / len(saved), float(max(saved, default=0))
+        clear = sum(s >= CLEAR_SAVING for s in saved) / len(saved)
+        return 1.0, math.log1p(max(0, sum(saved))), sum(saved) / len(saved), float(max(saved)), clear
 
     def score(self, text: str | None) -> float:
         """Probability that the text is toxic."""
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, self.features(text)), -30, 30))))
 
 
-def _dictionary(samples: list[bytes], size: int) -> bytes:
+def _dictionary(samples: list[bytes], size: int, **options: int) -> bytes:
     """Content of a zstandard dictionary of the samples; if they are too few
     to train one, the samples themselves."""
     try:
-        return zstandard.train_dictionary(size, samples).as_bytes()
+        return zstandard.train_dictionary(size, samples, **options).as_bytes()
     except zstandard.ZstdError:
         return b"".join(samples)[:size]
 
 
-def typical_words(ordinary: list[str], toxic: list[str]) -> dict[str, int]:
-    """Words that stand after at least ``FEWEST_CONTEXTS`` different words in
-    toxic texts, and after ``CONTEXT_RATIO`` times fewer in ordinary ones of
-    the same number, with that count, rarest first. Copies of one text repeat
-    their contexts, so they don't make its words typical."""
-    counts = []
-    for texts in (ordinary, toxic):
-        pairs = set()
-        for text in texts:
-            words = text.lower().split()
-            pairs.update(zip(words[1:], words))
-        counts.append(Counter(word for word, _ in pairs))
-    scale = CONTEXT_RATIO * len(toxic) / len(ordinary)
-    found = {w: n for w, n in counts[1].items() if n >= FEWEST_CONTEXTS and n > scale * (counts[0][w] + 0.5)}
-    return dict(sorted(found.items(), key=lambda x: (x[1], x[0])))
-
-
 def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     """Logistic regression by Newton steps, slightly regularised."""
     w = np.zeros(x.shape[1])
@@ -109,32 +97,46 @@ def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Learn from ``doc_id, text`` and ``doc_id, toxic`` (1 or 0; other labels and null texts are
-    skipped), using at most ``sample_docs`` documents of each class and of up
-    to ``SAMPLE_CHARS`` characters, chosen by a hash of their text. Two thirds
-    of them make the dictionaries, the others the threshold curve. Without
-    documents of both classes every score is 0.5."""
-    usable = docs.select("doc_id", "text", F.xxhash64("text").alias("h")).where(
-        F.length("text").between(1, SAMPLE_CHARS))
+    """Learn from ``doc_id, text`` and ``doc_id, toxic`` (1 or 0; other labels
+    and null or empty texts are skipped), using at most ``sample_docs``
+    different texts of each class, whole and of any length, chosen by their
+    hash. Two thirds of them make the dictionaries, from ``SAMPLE_PIECES``
+    pieces of each class; the others make the threshold curve, on executors.
+    Without documents of both classes every score is 0.5."""
+    usable = docs.where(F.length("text") > 0).select("doc_id", "text", F.xxhash64("text").alias("h"))
     # Hashes settle the sample, so that only its own texts are moved.
-    marked = usable.select("doc_id", "h").join(labels.select("doc_id", "toxic"), "doc_id")
-    texts = []
-    for label in (0, 1):
-        picked = marked.where(F.col("toxic") == label).groupBy("h").agg(F.count(F.lit(1))).orderBy("h")
-        chosen = [r["h"] for r in picked.limit(sample_docs).collect()]
-        found = usable.where(F.col("h").isin(chosen)).groupBy("h").agg(F.min("text").alias("text"))
-        texts.append([r["text"] for r in sorted(found.collect())])
-    if not all(texts):
+    marked = shared_table(usable.select("doc_id", "h").join(
+        labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id").groupBy("toxic", "h").agg(
+            F.count(F.lit(1)).alias("n")), "labelled-texts")
+    sizes = dict(marked.groupBy("toxic").agg(F.sum("n")).collect())
+    if len(sizes) < 2:
         return ToxicityModel(b" " * 8, b" " * 8)
-    made, held = [[t for i, t in enumerate(x) if i % 3] or x for x in texts], [x[::3] for x in texts]
-    ordinary = _dictionary([w for t in made[0] for w in windows(t)], ORDINARY_BYTES)
-    typical = typical_words(*made)
-    phrases = [" ".join(w for w in t.lower().split() if w in typical).encode("utf-8", "replace") for t in made[1]]
-    toxic = _dictionary([p for p in phrases if p], TOXIC_BYTES) + b" " + " ".join(typical).encode("utf-8", "replace")
-    model = ToxicityModel(ordinary, toxic + ordinary)
-    x = np.array([model.features(t) for part in held for t in part])
-    y = np.repeat([0.0, 1.0], [len(part) for part in held])
-    return ToxicityModel(model.ordinary, model.toxic, _fit(x, y))
+    chosen = [[r["h"] for r in marked.where(F.col("toxic") == label).orderBy("h").limit(sample_docs).collect()]
+              for label in (0, 1)]
+    made, held = [[h for i, h in enumerate(x) if i % 3] or x for x in chosen], [x[::3] for x in chosen]
+
+    def pieces(hashes: list[int]) -> list[bytes]:
+        texts = usable.where(F.col("h").isin(hashes)).groupBy("h").agg(F.lower(F.min("text")).alias("text"))
+        starts = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / PIECE).cast("int"))
+        cut = texts.select(F.explode(F.transform(starts, lambda i: F.substring("text", i * PIECE + 1, F.lit(PIECE)))).alias("p"))
+        return [r["p"].encode("utf-8", "replace") for r in cut.orderBy(F.xxhash64("p"), "p").limit(SAMPLE_PIECES).collect()]
+
+    model = ToxicityModel(_dictionary(pieces(made[0]), ORDINARY_BYTES, k=200, d=8),
+                          _dictionary(pieces(made[1]), TOXIC_BYTES, k=12, d=6))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("array<double>")
+    def features(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: list(shared.value.features(text)))
+    x, y = [], []
+    for label, hashes in enumerate(held):
+        texts = usable.where(F.col("h").isin(hashes)).groupBy("h").agg(F.min("text").alias("text"))
+        x += sorted(r["f"] for r in texts.select(features("text").alias("f")).collect())
+        y += [float(label)] * (len(x) - len(y))
+    weights = _fit(np.array(x), np.array(y))
+    # Both classes were sampled alike; their real sizes move the curve.
+    shift = math.log(sizes[1] / sizes[0]) - math.log(len(held[1]) / len(held[0]))
+    return ToxicityModel(model.ordinary, model.toxic, (weights[0] + shift, *weights[1:]))
 
 
 def toxicity_column(spark: SparkSession, model: ToxicityModel, text: str | Column) -> Column:
