@@ -83,6 +83,9 @@ def passes_needed(x: np.ndarray, rows: int, least: float, recall: float, window:
         ordered = np.sort(keys)
         low, high = np.sort([keys[:len(one)], _sort_keys(other, turn)], axis=0)
         between = np.searchsorted(ordered, high, "right") - np.searchsorted(ordered, low, "left")
+        # With none of the sample between the two, their share of the gap counts.
+        gap = np.interp(high, ordered, np.arange(len(x))) - np.interp(low, ordered, np.arange(len(x)))
+        between = np.where(between > 1, between, gap)
         met += between * (rows / len(x)) <= window
     missed = 1 - (met + 0.5) / (TRIALS + 1)
     passes = 1

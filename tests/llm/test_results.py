@@ -89,6 +89,15 @@ def test_languages_are_told_apart(spark):
     assert none.predict("abc") == ("und", 0.0)
 
 
+def test_passes_grow_slowly_with_the_number_of_vectors():
+    x = np.random.default_rng(5).standard_normal((4000, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    passes = [embeddings.passes_needed(x, rows, 0.95, 0.999, 256) for rows in (
+        10_000, 100_000, 1_000_000, 1_100_000, 10_000_000, 100_000_000, 1_000_000_000)]
+    assert passes == sorted(passes)
+    assert all(b <= 2.5 * a for a, b in zip(passes, passes[1:])) and passes[-1] <= 250
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((150, 16))
