@@ -10,6 +10,7 @@ from copperline import model
 from copperline.jobs import sql_parts as sp
 from copperline.operators import enrich as en
 from copperline.operators import history as hi
+from copperline.operators import phases
 from copperline.operators import publications as pub
 from copperline.operators import spells
 from copperline.session import fresh_folder
@@ -207,3 +208,25 @@ runs AS (
 )
 SELECT miga_code, min(day) AS first_day, max(day) AS last_day, status, count(*) AS days
 FROM runs GROUP BY miga_code, status, run"""
+
+
+def register_growth_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each province's number of listed exchanges began to grow at another
+    pace, or jumped as in a truncated file."""
+    t = Tables(spark, tables_dir)
+    pubs = pub.numbered_publications(t.register_files())
+    return phases.growth_phases(_listed_in_communities(spark, tables_dir), t.province_map(), pubs)
+
+
+# The growth that the phases cut into runs.
+PROVINCE_GROWTH_SQL = LISTED_IN_COMMUNITIES + f""",
+sizes AS (
+  SELECT pm.province_code, n.pub_seq, n.published_at, count(l.miga_code) AS size
+  FROM province_map pm CROSS JOIN npubs n
+  LEFT JOIN listed l ON l.pub_seq = n.pub_seq AND {sp.duck_floor_div('l.miga_code')} = pm.province_code
+  GROUP BY 1, 2, 3
+)
+SELECT * FROM (
+  SELECT province_code, published_at, size - lag(size) OVER (PARTITION BY province_code ORDER BY pub_seq) AS growth
+  FROM sizes
+) WHERE growth IS NOT NULL ORDER BY province_code, published_at"""

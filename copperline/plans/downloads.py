@@ -8,6 +8,7 @@ streams them to a file of exactly that name, in a folder of its area.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby
@@ -15,7 +16,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ from copperline.operators import summaries as su
 from copperline.plans.reports import PIVOT_HEADERS, PIVOT_STATUS_HEADERS, YEARLY_HEADERS
 from copperline.sources.csv_files import CSV_OPTIONS, LATIN1
 
+# Executors need no installed copy of the package for this module's code.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NATION = "nation"
 NATION_NAME = "territorio nacional"
 FILE = ["level", "area", "file_name"]
