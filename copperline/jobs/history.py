@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from copperline import model
 from copperline.jobs import sql_parts as sp
+from copperline.operators import backlog
 from copperline.operators import enrich as en
 from copperline.operators import history as hi
 from copperline.operators import phases
@@ -230,3 +231,47 @@ SELECT * FROM (
   SELECT province_code, published_at, size - lag(size) OVER (PARTITION BY province_code ORDER BY pub_seq) AS growth
   FROM sizes
 ) WHERE growth IS NOT NULL ORDER BY province_code, published_at"""
+
+
+def backlog_bridge(spark: SparkSession, tables_dir: str, counts_root: str | None = None) -> DataFrame:
+    """Why each community's status counts changed from one publication to the
+    next. Also merges new publications into the table of current counts under
+    ``counts_root`` (a new one by default)."""
+    t = Tables(spark, tables_dir)
+    backlog.BacklogTable(spark, counts_root or fresh_folder(spark, "backlog"), t.province_map()).merge(
+        t.register_lines(), t.register_files())
+    pubs = pub.numbered_publications(t.register_files())
+    return backlog.backlog_bridge(_listed_in_communities(spark, tables_dir), t.province_map(), pubs)
+
+
+def _status_on(dates: str, day: str) -> str:
+    return (f"CASE WHEN {dates}.closure_date <= CAST({day}.published_at AS DATE) THEN '{model.CLOSED}' "
+            f"WHEN {dates}.warranty_end <= CAST({day}.published_at AS DATE) THEN '{model.WARRANTY_ENDED}' "
+            f"ELSE '{model.SCHEDULED}' END")
+
+
+BACKLOG_BRIDGE_SQL = LISTED_IN_COMMUNITIES + f""",
+steps AS (
+  SELECT n.pub_seq, n.url, n.published_at, m.published_at AS before FROM npubs n JOIN npubs m ON m.pub_seq = n.pub_seq - 1
+),
+codes AS (
+  SELECT n.pub_seq, coalesce(a.community, b.community) AS community, a.miga_code AS old_code, b.miga_code AS new_code,
+         {_status_on('a', 'm')} AS had, {_status_on('a', 'n')} AS aged, {_status_on('b', 'n')} AS has
+  FROM (SELECT pub_seq + 1 AS next_seq, * FROM listed) a FULL JOIN listed b
+    ON b.pub_seq = a.next_seq AND b.miga_code = a.miga_code
+  JOIN npubs n ON n.pub_seq = coalesce(b.pub_seq, a.next_seq) JOIN npubs m ON m.pub_seq = n.pub_seq - 1
+),
+labels AS (SELECT unnest(['{model.CLOSED}', '{model.WARRANTY_ENDED}', '{model.SCHEDULED}']) AS status),
+areas AS (SELECT DISTINCT community FROM province_map)
+SELECT s.url, s.published_at, a.community, l.status,
+       count(*) FILTER (old_code IS NOT NULL AND had = status) AS opening,
+       count(*) FILTER (old_code IS NULL AND new_code IS NOT NULL AND has = status) AS announced,
+       count(*) FILTER (old_code IS NOT NULL AND new_code IS NULL AND had = status) AS withdrawn,
+       count(*) FILTER (old_code IS NOT NULL AND new_code IS NOT NULL AND aged = status)
+         - count(*) FILTER (old_code IS NOT NULL AND new_code IS NOT NULL AND had = status) AS by_time,
+       count(*) FILTER (old_code IS NOT NULL AND new_code IS NOT NULL AND has = status)
+         - count(*) FILTER (old_code IS NOT NULL AND new_code IS NOT NULL AND aged = status) AS by_new_dates,
+       count(*) FILTER (new_code IS NOT NULL AND has = status) AS closing
+FROM steps s CROSS JOIN areas a CROSS JOIN labels l
+LEFT JOIN codes c ON c.pub_seq = s.pub_seq AND c.community = a.community
+GROUP BY ALL"""

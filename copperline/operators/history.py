@@ -148,7 +148,7 @@ def merge_into_state(state: DataFrame, listed: DataFrame) -> DataFrame:
     return merged.select("miga_code", "first_published_at", "_last.*")
 
 
-class _MergedTable:
+class MergedTable:
     """A table kept as immutable versions under ``root``: a merge takes all
     publications that are not in it yet, writes a new folder and then
     appends them to a ledger with that folder's path. Readers take the latest
@@ -192,7 +192,7 @@ class _MergedTable:
         return True
 
 
-class HistoryTable(_MergedTable):
+class HistoryTable(MergedTable):
     """The schedule history of every code; see :func:`merge_into_history`."""
 
     SCHEMA = ("miga_code bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, warranty_end date, "
@@ -205,7 +205,7 @@ class HistoryTable(_MergedTable):
         return self._rows().drop("listed_in")
 
 
-class CurrentStateTable(_MergedTable):
+class CurrentStateTable(MergedTable):
     """One current row per exchange code; see :func:`merge_into_state`."""
 
     SCHEMA = ("miga_code bigint, exchange_name string, municipality string, province string, "
