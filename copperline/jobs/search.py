@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from copperline import model
 from copperline.jobs import sql_parts as sp
 from copperline.jobs.register import enriched
-from copperline.operators import search, spells, usage
+from copperline.operators import search, spells, suggestions, usage
 from copperline.operators.enrich import enrich_community
 from copperline.operators.history import listings
 from copperline.operators.publications import first_copies, numbered_publications
@@ -103,6 +103,25 @@ SELECT request_id, outcome, miga_code_text, status, exchange_name, municipality,
 FROM ans"""
 
 
+def search_suggestions(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Listed exchanges one typing slip away from codes that were not found."""
+    validated = search.validate_requests(Tables(spark, tables_dir).code_requests())
+    return suggestions.search_suggestions(validated, search.first_match(enriched(spark, tables_dir, as_of)))
+
+
+SEARCH_SUGGESTIONS_SQL = ANSWERS + f""",
+pairs AS (
+  SELECT a.miga_code AS searched, fm.*, CAST(a.miga_code AS VARCHAR) AS x, CAST(fm.miga_code AS VARCHAR) AS y
+  FROM (SELECT DISTINCT miga_code FROM ans WHERE outcome = '{model.NOT_FOUND}') a CROSS JOIN fm
+)
+SELECT a.request_id, p.searched AS searched_code, p.miga_code,
+       CASE WHEN length(x) < length(y) THEN 'MISSING' WHEN length(x) > length(y) THEN 'EXTRA'
+            WHEN levenshtein(x, y) = 1 THEN 'CHANGED' ELSE 'SWAPPED' END AS slip,
+       p.exchange_name, p.municipality, p.status
+FROM ans a JOIN pairs p ON a.outcome = '{model.NOT_FOUND}' AND p.searched = a.miga_code
+WHERE damerau_levenshtein(x, y) = 1"""
+
+
 def lookup_as_asked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every search answered from the register in force when it was made."""
     t = Tables(spark, tables_dir)
