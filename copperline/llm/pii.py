@@ -73,24 +73,46 @@ BASE_KINDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
 }
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """The matches of ``pattern`` as ``(match, before, start, stop)``:
-    ``before`` is the text since the match before; places count code points,
-    ``stop`` exclusive."""
-    empty = F.array().cast("array<struct<match:string,before:string,start:int,stop:int>>")
+def in_chunks(items: Column) -> Column:
+    """A list cut into about as many lists as each has items, so that work on
+    pairs of items or of lists stays small however long the list is."""
+    def cut(size: Column) -> Column:
+        last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / size).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(items, k * size + 1, size))
+    return let(F.greatest(F.ceil(F.sqrt(F.size(items))), F.lit(1)).cast("int"), cut)
+
+
+def sums_before(lengths: Column) -> Column:
+    """What comes before each of a few lengths, then their total."""
+    return F.aggregate(lengths, F.array(F.lit(0)), lambda sums, length: F.concat(
+        sums, F.array(F.element_at(sums, -1) + length)))
+
 
-    def place(found: Column) -> Column:
-        pairs = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found,
-                           lambda before, match: F.struct(before.alias("before"), match.alias("match")))
+def running_sums(lengths: Column) -> Column:
+    """The sum of the lengths up to each one."""
+    def add(chunks: Column) -> Column:
+        starts = sums_before(F.transform(chunks, lambda sums: F.element_at(sums, -1)))
+        return let(starts, lambda before: F.flatten(F.transform(chunks, lambda sums, k: F.transform(
+            F.slice(sums, F.lit(2), F.size(sums)), lambda s: s + before[k]))))
+    return let(F.transform(let(lengths, in_chunks), sums_before), add)
 
-        def add(done: Column, part: Column) -> Column:
-            start = F.coalesce(F.try_element_at(done, F.lit(-1))["stop"], F.lit(0)) + F.length(part["before"])
-            return F.concat(done, F.array(F.struct(
-                part["match"].alias("match"), part["before"].alias("before"), start.alias("start"),
-                (start + F.length(part["match"])).alias("stop"))))
-        return F.aggregate(pairs, empty, add)
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-               lambda found: F.when(F.size(found) == 0, empty).otherwise(place(found)))
+
+def pieces(text: Column, pattern: str) -> Column:
+    """The text cut at the matches of ``pattern``: ``(before, match)``, where
+    ``before`` is the text since the match before. The last one has no match."""
+    return F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                      lambda before, match: F.struct(before.alias("before"), match.alias("match")))
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """The matches of ``pattern`` as ``(match, before, start, stop)``: places
+    count code points, ``stop`` exclusive."""
+    def place(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda p: F.length(p["before"]) + F.length(p["match"]))
+        return let(running_sums(lengths), lambda stops: F.transform(parts, lambda p, i: F.struct(
+            p["match"].alias("match"), p["before"].alias("before"),
+            (stops[i] - F.length(p["match"])).alias("start"), stops[i].alias("stop"))))
+    return let(F.filter(pieces(text, pattern), lambda p: p["match"].isNotNull()), place)
 
 
 def base_spans(text: Column, kind: str) -> Column:
@@ -168,21 +190,23 @@ def find_spans(docs: DataFrame, learned: LearnedPatterns) -> DataFrame:
     found = docs.select(
         "doc_id", *[base_spans(text, kind).alias(kind) for kind in BASE_KINDS], matches(text, VALUE).alias("values"))
     found = found.select("doc_id", F.concat(*BASE_KINDS).alias("base"), "values")
-    free = F.filter("values", lambda v: learned.vouch_for(v["before"], v["match"]) & ~F.exists(
-        "base", lambda b: (b["start"] < v["stop"]) & (v["start"] < b["stop"])))
+    meet = lambda a, b: (a["start"] < b["stop"]) & (b["start"] < a["stop"])
+    # Lists of base spans with the part of the text that each covers, so that a
+    # value is only compared with spans near it.
+    chunks = let(let(F.col("base"), in_chunks), lambda lists: F.transform(
+        F.filter(lists, lambda spans: F.size(spans) > 0), lambda spans: F.struct(
+            F.array_min(F.transform(spans, lambda s: s["start"])).alias("start"),
+            F.array_max(F.transform(spans, lambda s: s["stop"])).alias("stop"), spans.alias("spans"))))
+    free = let(chunks, lambda near: F.filter("values", lambda v: learned.vouch_for(v["before"], v["match"]) & ~F.exists(
+        near, lambda chunk: meet(chunk, v) & F.exists(chunk["spans"], lambda b: meet(b, v)))))
     return found.select("doc_id", "base", F.transform(free, lambda v: F.struct(
         F.lit(IDENTIFIER).alias("kind"), v["start"].alias("start"), v["stop"].alias("stop"))).alias("learned"))
 
 
-def replacer(pattern: str, valid: Callable[[Column], Column], by: str) -> Callable[[Column], Column]:
-    """Puts ``by`` in place of a text's valid matches."""
-    def replace(text: Column) -> Column:
-        def put(found: Column) -> Column:
-            parts = F.transform(found, lambda m: F.concat(m["before"], F.when(valid(m), by).otherwise(m["match"])))
-            end = F.substring(text, F.element_at(found, -1)["stop"] + 1, F.length(text))
-            return F.concat(F.array_join(parts, ""), end)
-        return let(matches(text, pattern), lambda found: F.when(F.size(found) == 0, text).otherwise(put(found)))
-    return replace
+def replaced(text: Column, pattern: str, valid: Callable[[Column], Column], by: str) -> Column:
+    """The text with ``by`` in place of the valid matches."""
+    return F.array_join(F.transform(pieces(text, pattern), lambda p: F.concat(
+        p["before"], F.when(p["match"].isNull(), "").when(valid(p), by).otherwise(p["match"]))), "")
 
 
 def redact(text: Column, learned: LearnedPatterns) -> Column:
@@ -191,5 +215,5 @@ def redact(text: Column, learned: LearnedPatterns) -> Column:
     checks = {kind: (pattern, lambda m, valid=valid: valid(m["match"])) for kind, (pattern, valid) in BASE_KINDS.items()}
     checks[IDENTIFIER] = (VALUE, lambda m: learned.vouch_for(m["before"], m["match"]))
     for kind, (pattern, valid) in checks.items():
-        text = let(text, replacer(pattern, valid, f"[{kind}]"))
+        text = let(text, lambda t: replaced(t, pattern, valid, f"[{kind}]"))
     return text

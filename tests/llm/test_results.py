@@ -299,6 +299,22 @@ def test_personal_data_equals_plain_patterns_and_more_is_learned(spark):
     assert pii.learn_patterns(docs.limit(0)) == pii.LearnedPatterns()
 
 
+def test_personal_data_in_a_text_with_many_matches(spark):
+    # Made-up addresses and secrets.
+    parts = [(f"é user{i}@mail.example ", f"token=ab{i:08d}zz ") for i in range(20_000)]
+    docs = spark.createDataFrame([(1, "".join(a + b for a, b in parts))], DOCS)
+    learned = pii.LearnedPatterns(cues=("token=",), shapes=("mixed 9",))
+    found = pii.find_spans(docs, learned).first()
+    emails, secrets, at = [], [], 0
+    for a, b in parts:
+        emails.append(("email", at + 2, at + len(a) - 1))
+        secrets.append(("identifier", at + len(a) + 6, at + len(a) + len(b) - 1))
+        at += len(a) + len(b)
+    assert list(map(tuple, found.base)) == emails and list(map(tuple, found.learned)) == secrets
+    clean = docs.select(pii.redact(F.col("text"), learned)).first()[0]
+    assert clean == "é [email] token=[identifier] " * len(parts)
+
+
 def test_patterns_are_learned_however_many_other_values_there_are(spark):
     # Made-up secrets among made-up build numbers.
     rng = random.Random(14)
