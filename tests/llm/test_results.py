@@ -13,8 +13,10 @@ import os
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -173,6 +175,32 @@ def test_benchmark_items_are_found_with_words_inserted_and_deleted(spark):
     assert {(1, i) for i in range(1, 8)} <= found and (2, 8) not in found
 
 
+def test_new_words_reach_the_tokenizer_many_at_a_time(monkeypatch):
+    definition, calls = tokenizer_file("word_bpe_49k.json"), []
+
+    class Counted:
+        def __init__(self, tokenizer):
+            vars(self)["tokenizer"] = tokenizer
+
+        def __setattr__(self, name, value):
+            setattr(self.tokenizer, name, value)
+
+        def __getattr__(self, name):
+            found = getattr(self.tokenizer, name)
+            return (lambda texts, **more: calls.extend(texts) or found(texts, **more)) if "batch" in name else found
+    monkeypatch.setattr(token_files, "Tokenizer", SimpleNamespace(from_str=lambda d: Counted(Tokenizer.from_str(d))))
+    # Made-up words; a few hold the mark, decomposed letters or a sigma.
+    odd = ["\0", "a\0b", "\0\0é", "e\u0301t", "ΟΔΟΣ", "İx", "it's", "</w>", "\x1c\x85x", "x\n\ty", "日本。", "<|endoftext|>"]
+    rng = random.Random(3)
+    texts = [" ".join([*("".join(rng.choices("abcdeé'.,7", k=9)) for _ in range(400)), *odd]) for _ in range(10)]
+    ids, sizes = token_files.word_encoder.__wrapped__(definition).encode(pa.array([*texts, "", "  "]))
+    library = Tokenizer.from_str(definition)
+    library.encode_special_tokens = True
+    expected = [library.encode(t, add_special_tokens=False).ids for t in [*texts, "", "  "]]
+    assert ids.tolist() == [*itertools.chain.from_iterable(expected)] and sizes.tolist() == [*map(len, expected)]
+    assert len(calls) < 200
+
+
 def test_token_files_hold_the_tokenizers_ids(spark):
     definition = tokenizer_file("word_bpe_49k.json")
     rows = odd_docs(random.Random(6)) + [(500, "It's <|endoftext|> ΣΣ é  x")]
